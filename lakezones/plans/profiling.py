@@ -14,7 +14,8 @@ from lakezones.functions.codes import clean_code, partition_value
 from lakezones.operators import profile, sampling
 from lakezones.operators.current import current_flights
 from lakezones.schema import ENROLLMENT_NAMES, FLIGHT_COLUMNS, FLIGHT_NAMES
-from lakezones.sources.tables import read_table
+from lakezones.sources.parquet import read_parquet
+from lakezones.sources.tables import read_table, table_path
 
 SAMPLE_FRACTION = 0.01
 TEXT_COLUMNS = ["OP_CARRIER", "ORIGIN", "DEST", "CANCELLATION_CODE", "BATCH"]
@@ -203,3 +204,10 @@ def _text_profile_sql(columns: list[str], source: str) -> str:
 
 
 ENROLLMENT_PROFILE_SQL = _text_profile_sql(ENROLLMENT_NAMES, "enrollments")
+
+
+# ---------------------------------------------------------------- scans
+
+def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delay table read with its stored schema (names, order, types, microseconds)."""
+    return read_parquet(spark, table_path(tables_dir, "flights"))
