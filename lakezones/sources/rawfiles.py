@@ -33,13 +33,11 @@ def _quote_regex(text: str) -> str:
 
 def read_landed_lines(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
     """Numbered lines of the files under ``root`` (or only ``paths``, given in full)."""
-    reader = spark.read.option("wholetext", "true")
     if paths is None:
-        reader = reader.option("recursiveFileLookup", "true")
-        df = reader.text(root)
+        df = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     else:
         if not paths:
             return spark.createDataFrame([], "file_name string, line_no bigint, line string")
-        df = reader.text(paths)
+        df = spark.read.text(paths, wholetext=True)
     files = df.select(F.col("_metadata.file_path").alias("path"), "value")
     return lines_of_files(files, root)
