@@ -12,7 +12,6 @@ import json
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +59,30 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
                       vector_to_array("probability")[1].alias("p_delayed"))
 
 
-def area_under_roc(scored: DataFrame) -> float:
-    ev = BinaryClassificationEvaluator(rawPredictionCol="p_delayed", labelCol="label",
-                                       metricName="areaUnderROC")
-    return float(ev.evaluate(scored))
+def area_under_roc(scored: DataFrame, score_col: str = "p_delayed", label_col: str = "label",
+                   bins: int = 100_000) -> float:
+    """Area under the ROC curve of a score in [0, 1] against a 0/1 label.
+
+    Scores are binned into ``bins`` equal steps and positives and negatives
+    counted per bin in one aggregation; the curve is then integrated over the
+    bins (at most ``bins`` rows), equal bins counting as ties.  The error is at
+    most the share of pairs falling in one bin.
+    """
+    b = F.least(F.floor(F.col(score_col) * bins), F.lit(bins - 1)).cast("int")
+    hist = (scored.groupBy(b.alias("b"))
+            .agg(F.sum(F.col(label_col)).alias("pos"),
+                 F.sum(1 - F.col(label_col)).alias("neg"))
+            .orderBy(F.desc("b")).collect())
+    n_pos = sum(r["pos"] for r in hist)
+    n_neg = sum(r["neg"] for r in hist)
+    if n_pos == 0 or n_neg == 0:
+        return float("nan")
+    tp = fp = area = 0.0
+    for r in hist:
+        area += r["neg"] * (tp + r["pos"] / 2.0)
+        tp += r["pos"]
+        fp += r["neg"]
+    return area / (n_pos * n_neg)
 
 
 def train_and_score(spark: SparkSession, flights: DataFrame, model_path: str | None = None,
