@@ -9,6 +9,7 @@ categories and missing codes get their own slot instead of failing.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lakezones.functions.codes import clean_code
 from lakezones.operators.current import current_flights
+from lakezones.session import shared_dir
 from lakezones.sources.tables import read_table
 
 CATEGORIES = ["f_carrier", "f_origin", "f_dest", "f_month", "f_weekday", "f_hour"]
@@ -53,6 +55,19 @@ def delay_pipeline() -> Pipeline:
     return Pipeline(stages=idx + [ohe, vec, lr])
 
 
+def fit_delay_model(spark: SparkSession, train: DataFrame,
+                    model_path: str | None = None) -> PipelineModel:
+    """Fit the pipeline, save it to ``model_path`` (else under the shared checkpoint
+    folder) and return the saved model as loaded back.
+
+    The loaded model carries no training summary, so scoring tasks serialize only
+    coefficients and indexes, never a handle on the session.
+    """
+    path = model_path or f"{shared_dir(spark)}/models/delay-{uuid.uuid4().hex}"
+    delay_pipeline().fit(train).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     out = model.transform(examples)
     return out.select(*KEY_COLUMNS, "label",
@@ -92,10 +107,9 @@ def train_and_score(spark: SparkSession, flights: DataFrame, model_path: str | N
     examples = delay_examples(flights)
     train = examples.where(F.year("FL_DATE").isin(*train_years))
     test = examples.where(F.year("FL_DATE") == score_year)
-    model = delay_pipeline().fit(train)
+    model = fit_delay_model(spark, train, None if model_path is None else f"{model_path}/model")
     scored = score(model, test)
     if model_path is not None:
-        model.write().overwrite().save(f"{model_path}/model")
         metrics = {"train_auc": area_under_roc(score(model, train)),
                    "test_auc": area_under_roc(scored),
                    "train_years": list(train_years), "score_year": score_year}

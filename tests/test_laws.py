@@ -90,7 +90,7 @@ def test_classifier_beats_origin_share_baseline(spark):
     examples = models.delay_examples(flights)
     train = examples.where(F.year("FL_DATE").isin(2016, 2017))
     test = examples.where(F.year("FL_DATE") == 2018)
-    scored = models.score(models.delay_pipeline().fit(train), test)
+    scored = models.score(models.fit_delay_model(spark, train), test)
     shares = train.groupBy("f_origin").agg(F.avg("label").alias("b"))
     overall = train.agg(F.avg("label")).collect()[0][0]
     base = (test.join(shares, "f_origin", "left")
