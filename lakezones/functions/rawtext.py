@@ -49,12 +49,19 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(text: Column, delim: Column) -> Column:
-    """Fields of a line split on its file's delimiter, quotes honoured, trailing empties kept."""
+    """Fields of a line split on its file's delimiter, quotes honoured, trailing empties kept.
+
+    Lines without a double quote (nearly all) take a plain split; only quoted
+    lines pay for the quote-aware pattern, whose lookahead scans the rest of the
+    line at every delimiter.
+    """
     parts = None
     for d in DELIMITERS:
-        s = F.split(text, _split_regex(d), -1)
+        plain = F.split(text, "\\" + d if d in ".|;" else d, -1)
+        quoted = F.transform(F.split(text, _split_regex(d), -1), unquote)
+        s = F.when(text.contains('"'), quoted).otherwise(plain)
         parts = F.when(delim == d, s) if parts is None else parts.when(delim == d, s)
-    return F.transform(parts, unquote)
+    return parts
 
 
 def value_ok(field: Column, kind: str) -> Column:

@@ -2,8 +2,8 @@
 
 Each profile is a single ``agg`` over the whole input (a partial aggregate per
 task, one small exchange, a final aggregate), whose one wide row is then
-unpivoted into one row per column.  No profile groups rows by value except the
-top-values one, which aggregates first and ranks the small result.
+unpivoted into one row per column.  The distinct and top-value profiles group
+by (column, value) instead, combining per task before the shuffle.
 """
 
 from __future__ import annotations
@@ -99,15 +99,36 @@ def null_profile(df: DataFrame) -> DataFrame:
                           F.when(F.col("n_rows") > 0, F.col("n_null") / F.col("n_rows")))
 
 
+def canonical_text(field: T.StructField) -> Column:
+    """A column's values as text that is equal exactly when the values are equal:
+    -0.0 and 0.0 are one double, NaN is one value, and zone-aware timestamps are
+    taken as epoch microseconds (a local reading can repeat when clocks fall back)."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    elif isinstance(field.dataType, T.TimestampType):
+        c = F.unix_micros(c)
+    return c.cast("string")
+
+
 def distinct_profile(df: DataFrame) -> DataFrame:
     """Exact number of distinct non-null values per column.
 
-    Catalyst rewrites the several distinct counts into one Expand plus a
-    two-level aggregate: each value is shuffled once per column, then counted.
+    Every row is unpivoted into (column index, canonical text) pairs; a
+    distinct on those pairs (combined per task before the shuffle, so frequent
+    values travel once per task) and a count per column give the result.  One
+    narrow two-field key replaces the one-wide-key-per-column plan that several
+    count-distinct aggregates expand into.
     """
-    cols = df.columns
-    wide = df.agg(*[F.count_distinct(c).alias(f"{i}_n_distinct") for i, c in enumerate(cols)])
-    return _unpivot(wide, cols, ["n_distinct"])
+    fields = df.schema.fields
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), canonical_text(f).alias("v"))
+        for i, f in enumerate(fields)])).alias("p")).select("p.*").where(F.col("v").isNotNull())
+    counts = pairs.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("n_distinct"))
+    names = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)],
+                                            "i int, column_name string")
+    return (names.join(F.broadcast(counts), "i", "left")
+            .select("column_name", F.coalesce("n_distinct", F.lit(0)).alias("n_distinct")))
 
 
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:

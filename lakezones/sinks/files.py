@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakezones.operators.joins import checked_broadcast
 
 ROWS = "rows_written"
 
@@ -48,27 +48,43 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     return counted.rows
 
 
+# A partitioned dataset with more partitions than this is refused: every
+# partition is a folder, and the per-key counts below travel through the driver.
+MAX_PARTITIONS = 100_000
+
+
 def spread_partitions(df: DataFrame, keys: list[str], rows_per_file: int) -> DataFrame:
     """Shuffle rows so that each key value's rows sit in about ceil(n / rows_per_file)
     tasks, each holding only whole groups of one key value.
 
-    A key of n rows is cut into ceil(n / rows_per_file) buckets by a hash of the
-    whole row (deterministic, so a recomputed task gets the same rows) and the
-    shuffle goes by (key, bucket).  A hot key is thus spread over many tasks and
-    files, and a small key stays in one file.  Sizes come from one aggregate of a
-    row per key value, broadcast after a size check.
+    Rows per key value come from one aggregate over the key columns only (a
+    pruned scan), collected as at most MAX_PARTITIONS rows.  A key of n rows is
+    cut into ceil(n / rows_per_file) buckets by a hash of the whole row
+    (deterministic, so a recomputed task gets the same rows) and the shuffle goes
+    by (key, bucket): a hot key spreads over many tasks and files, a small key
+    stays in one file.  When no key needs cutting, the shuffle is by key alone.
     """
     cols = df.columns
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    sizes = checked_broadcast(counts.select(
-        *[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)],
-        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_file))).cast("int").alias("_b")))
+    counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+              .limit(MAX_PARTITIONS + 1).collect())
+    if len(counts) > MAX_PARTITIONS:
+        raise ValueError(f"more than {MAX_PARTITIONS} partitions for keys {keys}")
+    big = [tuple(r[k] for k in keys) + (-(-r["_n"] // rows_per_file),)
+           for r in counts if r["_n"] > rows_per_file]
+    if not big:
+        return df.repartition(*[F.col(k) for k in keys])
+    key_fields = [df.schema[k] for k in keys]
+    sizes = df.sparkSession.createDataFrame(
+        big, T.StructType([T.StructField(f"_k_{i}", f.dataType, True)
+                           for i, f in enumerate(key_fields)]
+                          + [T.StructField("_b", T.IntegerType(), False)]))
     cond = None
     for i, k in enumerate(keys):
         c = df[k].eqNullSafe(sizes[f"_k_{i}"])
         cond = c if cond is None else cond & c
-    joined = df.join(sizes, cond, "inner")
-    salted = joined.withColumn("_bucket", F.pmod(F.xxhash64(*[df[c] for c in cols]), F.col("_b")))
+    joined = df.join(F.broadcast(sizes), cond, "left")
+    buckets = F.coalesce(F.col("_b"), F.lit(1))
+    salted = joined.withColumn("_bucket", F.pmod(F.xxhash64(*[df[c] for c in cols]), buckets))
     return salted.repartition(*[F.col(k) for k in keys], F.col("_bucket")).select(*cols)
 
 
