@@ -4,32 +4,44 @@ A flight is reported again ("resent") with a later LOADED_AT; only the rows at
 a natural key's latest LOADED_AT are current, and exact repeats among them are
 dropped.  Rows tied at the latest LOADED_AT that differ elsewhere all stay.
 
-Plan: one shuffle, hash-partitioned on the natural key.  The window's max and
-the distinct that follows both run inside that partitioning (a hash partitioning
-on the key satisfies the clustering the distinct needs), so no second exchange
-is planned.  The natural key is close to unique, so no task gets a hot group.
+Plan, built to survive a hot group:
+
+1. exact repeats are dropped first; the partial aggregate before the shuffle
+   collapses the copies inside every task, so a row repeated a billion times
+   moves once per task;
+2. the latest LOADED_AT per natural key is a grouped max over five columns
+   (a pruned scan), also combined per task;
+3. the distinct rows are semi-joined to those maxima on the key.  A key with
+   very many distinct versions is a skewed partition of that join, which
+   adaptive execution splits across tasks.
+
+Dropping repeats before or after picking the latest rows gives the same
+result, because repeats share their LOADED_AT.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakezones.schema import FLIGHT_NAMES, NATURAL_KEY
 
 
-def latest_reports(flights: DataFrame, key: list[str] = NATURAL_KEY,
+def latest_reports(rows: DataFrame, key: list[str] = NATURAL_KEY,
                    order_col: str = "LOADED_AT") -> DataFrame:
     """Rows at the latest ``order_col`` of their ``key`` (nulls in the key compare equal)."""
-    w = Window.partitionBy(*key)
-    return (flights.withColumn("_latest", F.max(order_col).over(w))
-            .where(F.col(order_col) == F.col("_latest"))
-            .drop("_latest"))
+    latest = rows.groupBy(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(key)]).agg(
+        F.max(order_col).alias("_latest"))
+    cond = reduce(lambda a, b: a & b,
+                  [rows[k].eqNullSafe(latest[f"_k_{i}"]) for i, k in enumerate(key)])
+    return rows.join(latest, cond & (rows[order_col] == latest["_latest"]), "left_semi")
 
 
 def current_flights(flights: DataFrame) -> DataFrame:
     """Latest report per natural key, exact repeats dropped; the 29 flights columns."""
-    return latest_reports(flights.select(*FLIGHT_NAMES)).dropDuplicates()
+    return latest_reports(flights.select(*FLIGHT_NAMES).dropDuplicates())
 
 
 def current_flights_sql(source: str = "flights") -> str:
