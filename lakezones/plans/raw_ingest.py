@@ -10,6 +10,7 @@ per-line column expressions, so parsing runs inside the scan's stage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,8 @@ from lakezones.functions.stats import count_if
 from lakezones.schema import FIELD_NAMES
 from lakezones.sources.tables import read_table
 
-GOOD, BAD_FIELDS, BAD_VALUE = "good", "fields", "value"
+GOOD, BAD_FIELDS, BAD_VALUE, BLANK, HEADER = "good", "fields", "value", "blank", "header"
+BAD = [BAD_FIELDS, BAD_VALUE]
 
 
 def _tagged(lines: DataFrame) -> DataFrame:
@@ -37,15 +39,17 @@ def file_delimiters(tagged: DataFrame) -> DataFrame:
 
 
 def parse_landed_lines(lines: DataFrame) -> DataFrame:
-    """Candidate data lines (not blank, not a header) with their fields and an outcome:
-    'good', 'fields' (not 28 fields ending in an empty one) or 'value' (a field that
-    does not parse as its type)."""
+    """Every landed line with its outcome: 'blank', 'header', 'good', 'fields' (not 28
+    fields ending in an empty one) or 'value' (a field that does not parse as its
+    type), and the split fields of the candidate data lines."""
     tagged = _tagged(lines)
-    data = (tagged.where((F.col("_text") != "") & F.col("_hdelim").isNull())
-            .join(file_delimiters(tagged), "file_name"))
-    fields = split_fields(F.col("_text"), F.col("_delim"))
-    data = data.withColumn("_fields", fields)
-    outcome = (F.when(~well_formed(F.col("_fields")), F.lit(BAD_FIELDS))
+    data = tagged.join(file_delimiters(tagged), "file_name")
+    candidate = (F.col("_text") != "") & F.col("_hdelim").isNull()
+    data = data.withColumn("_fields", F.when(candidate, split_fields(F.col("_text"),
+                                                                     F.col("_delim"))))
+    outcome = (F.when(F.col("_text") == "", F.lit(BLANK))
+               .when(F.col("_hdelim").isNotNull(), F.lit(HEADER))
+               .when(~well_formed(F.col("_fields")), F.lit(BAD_FIELDS))
                .when(~all_values_ok(F.col("_fields")), F.lit(BAD_VALUE))
                .otherwise(F.lit(GOOD)))
     return data.withColumn("_outcome", outcome)
@@ -59,10 +63,18 @@ def good_rows(parsed: DataFrame) -> DataFrame:
 
 def bad_rows(parsed: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, unchanged, with the reason."""
-    return (parsed.where(F.col("_outcome") != GOOD)
+    return (parsed.where(F.col("_outcome").isin(*BAD))
             .select("file_name", "line_no", "line", F.col("_outcome").alias("reason")))
 
 
+def line_counts(parsed: DataFrame) -> DataFrame:
+    """Per file: lines read, lines loaded into silver and lines rejected."""
+    return parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_read"),
+        count_if(F.col("_outcome") == GOOD).alias("n_loaded"),
+        count_if(F.col("_outcome").isin(*BAD)).alias("n_rejected"))
+
+
 def raw_text_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good landed lines typed as flights, with their file and line number."""
     return good_rows(parse_landed_lines(read_table(spark, tables_dir, "raw_lines")))
@@ -78,29 +90,23 @@ def load_landed_lines(lines: DataFrame, silver_path: str, quarantine_path: str,
     """Write good lines to silver partitioned by batch year, bad lines to quarantine,
     and (optionally) lines read, loaded and rejected per file.
 
+    The lines are parsed once and kept (memory, spilling to disk) for the two or
+    three writes; a lost executor's share is parsed again from the input.
     Silver is written with dynamic partition overwrite, so loading one year's
     files replaces that year only.
     """
-    parsed = parse_landed_lines(lines)
-    good = good_rows(parsed).withColumn("batch_year", batch_year("file_name"))
-    (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_year").parquet(silver_path))
-    bad = bad_rows(parsed).withColumn("batch_year", batch_year("file_name"))
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_year").parquet(quarantine_path))
-    if counts_path is not None:
-        line_counts(lines).write.mode("overwrite").parquet(counts_path)
-
-
-def line_counts(lines: DataFrame) -> DataFrame:
-    """Per file: lines read, lines loaded into silver and lines rejected."""
-    read = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_read"))
-    parsed = parse_landed_lines(lines).groupBy("file_name").agg(
-        count_if(F.col("_outcome") == GOOD).alias("n_loaded"),
-        count_if(F.col("_outcome") != GOOD).alias("n_rejected"))
-    return (read.join(parsed, "file_name", "left")
-            .select("file_name", "n_read", F.coalesce("n_loaded", F.lit(0)).alias("n_loaded"),
-                    F.coalesce("n_rejected", F.lit(0)).alias("n_rejected")))
+    parsed = parse_landed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = good_rows(parsed).withColumn("batch_year", batch_year("file_name"))
+        (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_year").parquet(silver_path))
+        bad = bad_rows(parsed).withColumn("batch_year", batch_year("file_name"))
+        (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_year").parquet(quarantine_path))
+        if counts_path is not None:
+            line_counts(parsed).write.mode("overwrite").parquet(counts_path)
+    finally:
+        parsed.unpersist()
 
 
 # ---------------------------------------------------------------- inventory

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +38,15 @@ def _keyed(df: DataFrame) -> DataFrame:
 def write_loaded_lines(lines: DataFrame, silver_path: str, quarantine_path: str,
                        on_step: Callable[[str], None] | None = None) -> None:
     """Parse landed lines; replace the silver and quarantine partitions of their files."""
-    parsed = parse_landed_lines(lines)
+    parsed = parse_landed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_outputs(parsed, silver_path, quarantine_path, on_step)
+    finally:
+        parsed.unpersist()
+
+
+def _write_outputs(parsed: DataFrame, silver_path: str, quarantine_path: str,
+                   on_step: Callable[[str], None] | None) -> None:
     for frame, path, step in ((good_rows(parsed), silver_path, "silver_written"),
                               (bad_rows(parsed), quarantine_path, "quarantine_written")):
         (_keyed(frame).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -200,10 +200,11 @@ def test_describe_edge_cases(spark):
     assert e["n"] == 0 and e["mean"] is None and e["stddev"] is None
 
 
-def test_current_flights_plans_one_exchange(spark):
+def test_current_flights_plan_has_no_window_or_python(spark):
     df = current_flights(spark.read.parquet(f"{tables('sf0.01')}/flights.parquet"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Window" not in plan
+    assert "partial_max(LOADED_AT" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
