@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lakezones import storage
+
 
 def read_parquet(spark: SparkSession, path: str | list[str],
                  schema: StructType | None = None) -> DataFrame:
@@ -34,15 +36,38 @@ def read_partitioned(spark: SparkSession, root: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(root)
 
 
+# Characters a partition folder name writes as %XX: the control characters
+# 0x01-0x1F and 0x7F, and  " # % ' * / : = ? \ { [ ] ^
+ESCAPED_IN_FOLDER_NAMES = set(chr(c) for c in range(0x01, 0x20)) | set("\"#%'*/:=?\\\x7f{[]^")
+# The folder of a null (or empty) partition value.
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_folder(key: str, value: str | None) -> str:
+    """The ``key=value`` folder name a partitioned write gives ``value``."""
+    if value is None or value == "":
+        return f"{key}={DEFAULT_PARTITION}"
+    escaped = "".join(f"%{ord(ch):02X}" if ch in ESCAPED_IN_FOLDER_NAMES else ch for ch in value)
+    return f"{key}={escaped}"
+
+
 def read_partition(spark: SparkSession, root: str, values: dict[str, str | None],
                    schema: StructType, keep_keys: bool = False) -> DataFrame:
-    """One partition by key values, as a filter on the root.
+    """One partition by its key values, reading only that partition's folder.
 
-    The filter becomes a partition filter, so only the matching folders are
-    listed and scanned; a value with no partition gives no rows.  Key columns
-    are dropped unless ``keep_keys``.  A null value selects the null partition.
+    The folder path is built the way the writer names it (escaping included) and
+    read with ``basePath`` set to the root, so neither the other partitions'
+    folders nor their files are listed or scanned; a value with no folder gives
+    no rows.  ``values`` names the partition keys in folder order.  Key columns
+    are dropped unless ``keep_keys``.  The equality filter is kept, so the plan
+    also prunes if a caller widens the path.
     """
-    df = read_partitioned(spark, root, schema)
-    conds = [F.col(k).isNull() if v is None else F.col(k) == F.lit(v) for k, v in values.items()]
+    leaf = root.rstrip("/") + "/" + "/".join(partition_folder(k, v) for k, v in values.items())
+    conds = [F.col(k).isNull() if v is None or v == "" else F.col(k) == F.lit(v)
+             for k, v in values.items()]
+    if storage.exists(spark, leaf):
+        df = spark.read.schema(schema).option("basePath", root).parquet(leaf)
+    else:
+        df = spark.createDataFrame([], schema)
     out = df.where(reduce(lambda a, b: a & b, conds))
     return out if keep_keys else out.drop(*values.keys())

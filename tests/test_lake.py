@@ -109,7 +109,11 @@ def test_partition_read_is_pruned_and_drops_key(spark, workdir):
     assert part.columns == ["v"] and [r["v"] for r in part.collect()] == [1]
     plan = part._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(K" in plan
+    assert "K=ABR" in plan and "K=JFK" not in plan
     assert read_partition(spark, out, {"K": "nowhere"}, schema).count() == 0
+    for value, v in (("a/b c", 4), (None, 2), ("", 2), ("007", 6)):
+        got = sorted(r["v"] for r in read_partition(spark, out, {"K": value}, schema).collect())
+        assert got == ([2, 3] if v == 2 else [v]), value
 
 
 def test_key_checks(spark, workdir):
