@@ -362,3 +362,33 @@ def publish_year(spark: SparkSession, silver_path: str, gold_root: str, year: in
     df = read_parquet(spark, silver_path)
     rows = write_partitioned(df, dest, [key], dynamic=False)
     return StageResult("silver_to_gold", rows, started, _now(), df.schema)
+
+
+@dataclass
+class PartitionProfile:
+    """Statistics of one gold partition, its sampled size estimate and a preview."""
+
+    stats: DataFrame
+    approx_rows: int
+    std_error: float
+    preview: list = field(repr=False, default_factory=list)
+
+
+def profile_partition(spark: SparkSession, gold_path: str, values: dict[str, str | None],
+                      data_schema: T.StructType, columns: list[str] | None = None,
+                      fraction: float = 0.01, preview_rows: int = 20) -> PartitionProfile:
+    """Profile one gold partition, reading only its folder.
+
+    The size estimate (rows kept by a Bernoulli sample, scaled up) and the
+    preview (up to ``preview_rows`` rows, in no set order) run now; the
+    per-column statistics are returned as a plan.
+    """
+    from lakezones.operators import profile, sampling
+    from lakezones.sources.parquet import read_partition
+
+    part = read_partition(spark, gold_path, values,
+                          partitioned_schema(data_schema, list(values)))
+    est = sampling.approx_count(part, fraction).collect()[0]
+    preview = part.limit(preview_rows).collect()
+    stats = profile.describe_numeric(part, columns)
+    return PartitionProfile(stats, int(est["approx_rows"]), float(est["std_error"]), preview)
