@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakezones import storage
+from lakezones.functions.times import as_wall_clock
 from lakezones.operators.current import current_flights
 from lakezones.schema import FLIGHT_NAMES, FLIGHTS_SCHEMA
 from lakezones.sinks.files import write_csv, write_parquet, write_partitioned
@@ -102,16 +103,19 @@ def land_to_raw(spark: SparkSession, local_csv: str, raw_path: str) -> StageResu
 
 def raw_to_silver(spark: SparkSession, raw_path: str, silver_path: str,
                   schema: T.StructType | None = None, header: bool = True,
-                  infer: bool = True) -> StageResult:
+                  infer: bool = True, time_zone: str = "UTC") -> StageResult:
     """Convert a raw CSV batch to Parquet, replacing the silver batch.
 
     With a header and no schema, names come from the header and types are
     inferred from every value (one extra pass); give ``schema`` to skip it.
-    ``header=False, infer=False`` keeps positional text columns.
+    ``header=False, infer=False`` keeps positional text columns.  Timestamps
+    written without an offset are read as times in ``time_zone`` (UTC by
+    default), whatever the session's zone, so no local clock change shifts them.
     """
     started = _now()
     guard_overlap(spark, [raw_path], silver_path)
-    df = read_csv(spark, raw_path, header=header, infer=infer and schema is None, schema=schema)
+    df = read_csv(spark, raw_path, header=header, infer=infer and schema is None, schema=schema,
+                  timeZone=time_zone)
     rows = write_parquet(df, silver_path, mode="overwrite")
     return StageResult("raw_to_silver", rows, started, _now(), df.schema)
 
@@ -301,9 +305,20 @@ def reconcile(expected: DataFrame, zones: dict[str, DataFrame]) -> DataFrame:
 
 
 def as_flights(df: DataFrame) -> DataFrame:
-    """The 29 flights columns in order, cast to their stored types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                       for f in FLIGHTS_SCHEMA.fields])
+    """The 29 flights columns in order, cast to their stored types.
+
+    A zone-aware timestamp read from text in UTC becomes the wall-clock time
+    it was written as, independent of the session's time zone.
+    """
+    out = []
+    for f in FLIGHTS_SCHEMA.fields:
+        c = F.col(f.name)
+        if (isinstance(f.dataType, T.TimestampNTZType)
+                and isinstance(df.schema[f.name].dataType, T.TimestampType)):
+            out.append(as_wall_clock(c).alias(f.name))
+        else:
+            out.append(c.cast(f.dataType).alias(f.name))
+    return df.select(*out)
 
 
 # ---------------------------------------------------------------- merges
