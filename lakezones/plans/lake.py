@@ -407,3 +407,31 @@ def profile_partition(spark: SparkSession, gold_path: str, values: dict[str, str
     preview = part.limit(preview_rows).collect()
     stats = profile.describe_numeric(part, columns)
     return PartitionProfile(stats, int(est["approx_rows"]), float(est["std_error"]), preview)
+
+
+def compact_gold(spark: SparkSession, lake: Lake, dataset: str, data_schema: T.StructType,
+                 key: str = "ORIGIN", rows_per_file: int = 200_000) -> DataFrame:
+    """Rewrite gold so every partition holds files near ``rows_per_file`` rows.
+
+    Small files (left by many small loads, or by writers that did not shuffle)
+    are merged; oversized partitions are cut.  The new layout is written to a
+    staging folder and swapped in whole, like a refresh, so readers never see a
+    half-compacted gold.  Returns, per partition, its rows and its files before
+    and after; the before-figures are taken first (one row per partition).
+    """
+    gold_path = lake.gold(dataset)
+    before_rows = file_balance(read_gold(spark, gold_path, data_schema, [key]), key).collect()
+    before = spark.createDataFrame(
+        [(r["origin"], r["n_rows"], r["n_files"]) for r in before_rows],
+        "origin string, n_rows long, files_before long")
+    current = read_gold(spark, gold_path, data_schema, [key])
+    staging = lake.state(f"staging/{dataset}/{uuid.uuid4().hex}")
+    write_partitioned(current, staging, [key], rows_per_file=rows_per_file)
+    run_id = uuid.uuid4().hex
+    storage.rename(spark, gold_path, lake.state(f"replaced/{dataset}/{run_id}"))
+    storage.rename(spark, staging, gold_path)
+    after = (file_balance(read_gold(spark, gold_path, data_schema, [key]), key)
+             .select(F.col("origin").alias("_o"), F.col("n_files").alias("files_after")))
+    return (before.join(after, before["origin"].eqNullSafe(after["_o"]), "full")
+            .select(F.coalesce("origin", "_o").alias("origin"), "n_rows", "files_before",
+                    "files_after"))

@@ -230,3 +230,16 @@ def test_s3a_options_read_keys_from_environment(monkeypatch):
     assert opts["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
     assert opts["spark.hadoop.fs.s3.impl"].endswith("S3AFileSystem")
     assert "made-up-secret" not in str(redacted(opts))
+
+
+def test_compaction_merges_small_files_and_keeps_rows(spark, workdir):
+    lake = Lake(f"{workdir}/lake")
+    df = _keys(spark).union(_keys(spark)).repartition(6)
+    write_partitioned(df, lake.gold("k"), ["K"], spread=False)
+    report = {r["origin"]: r for r in L.compact_gold(spark, lake, "k", _keys(spark).schema,
+                                                     "K").collect()}
+    assert sum(r["n_rows"] for r in report.values()) == 12
+    assert all(r["files_after"] == 1 for r in report.values())
+    back = L.read_gold(spark, lake.gold("k"), _keys(spark).schema, ["K"])
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(
+        map(tuple, df.select("v", "K").collect()), key=str)
