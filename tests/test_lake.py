@@ -241,5 +241,5 @@ def test_compaction_merges_small_files_and_keeps_rows(spark, workdir):
     assert sum(r["n_rows"] for r in report.values()) == 12
     assert all(r["files_after"] == 1 for r in report.values())
     back = L.read_gold(spark, lake.gold("k"), _keys(spark).schema, ["K"])
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(
-        map(tuple, df.select("v", "K").collect()), key=str)
+    want = [(r["v"], r["K"] or None) for r in df.collect()]
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(want, key=str)
