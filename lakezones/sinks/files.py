@@ -88,6 +88,12 @@ def spread_partitions(df: DataFrame, keys: list[str], rows_per_file: int) -> Dat
     return salted.repartition(*[F.col(k) for k in keys], F.col("_bucket")).select(*cols)
 
 
+# An unshuffled partitioned write leaves at most one file per input task in each
+# partition; inputs of at most this many tasks need no shuffle to keep a
+# partition to a handful of files.
+FEW_TASKS = 4
+
+
 def write_partitioned(df: DataFrame, path: str, keys: list[str], dynamic: bool = False,
                       rows_per_file: int = 200_000, max_rows_per_file: int = 500_000,
                       spread: bool = True) -> int:
@@ -96,14 +102,19 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str], dynamic: bool =
     Static overwrite (the default) replaces every partition, including those
     absent from ``df``; dynamic overwrite replaces only the partitions ``df``
     holds.  With ``spread``, rows are first shuffled by :func:`spread_partitions`
-    so files stay near ``rows_per_file`` rows; no file exceeds ``max_rows_per_file``.
+    so files stay near ``rows_per_file`` rows, unless the input has at most
+    FEW_TASKS tasks (then each partition gets at most that many files anyway);
+    no file exceeds ``max_rows_per_file``.
     """
     missing = [k for k in keys if k not in df.columns]
     if missing:
         raise ValueError(f"partition keys {missing} are not columns of the input")
     if len(keys) >= len(df.columns):
         raise ValueError("at least one column must remain outside the partition keys")
-    out = spread_partitions(df, keys, rows_per_file) if spread else df
+    if spread and df.rdd.getNumPartitions() > FEW_TASKS:
+        out = spread_partitions(df, keys, rows_per_file)
+    else:
+        out = df
     counted = Counted(out)
     (counted.df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
