@@ -53,6 +53,13 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> int:
 MAX_PARTITIONS = 100_000
 
 
+# An unshuffled partitioned write leaves at most one file per input task in each
+# partition.  With at most FEW_TASKS tasks and FEW_KEYS key values that is a
+# handful of files in all, and the shuffle below is skipped.
+FEW_TASKS = 4
+FEW_KEYS = 16
+
+
 def spread_partitions(df: DataFrame, keys: list[str], rows_per_file: int) -> DataFrame:
     """Shuffle rows so that each key value's rows sit in about ceil(n / rows_per_file)
     tasks, each holding only whole groups of one key value.
@@ -62,7 +69,8 @@ def spread_partitions(df: DataFrame, keys: list[str], rows_per_file: int) -> Dat
     cut into ceil(n / rows_per_file) buckets by a hash of the whole row
     (deterministic, so a recomputed task gets the same rows) and the shuffle goes
     by (key, bucket): a hot key spreads over many tasks and files, a small key
-    stays in one file.  When no key needs cutting, the shuffle is by key alone.
+    stays in one file.  When no key needs cutting, the shuffle is by key alone,
+    and an input of few tasks and few key values is not shuffled at all.
     """
     cols = df.columns
     counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
@@ -71,6 +79,8 @@ def spread_partitions(df: DataFrame, keys: list[str], rows_per_file: int) -> Dat
         raise ValueError(f"more than {MAX_PARTITIONS} partitions for keys {keys}")
     big = [tuple(r[k] for k in keys) + (-(-r["_n"] // rows_per_file),)
            for r in counts if r["_n"] > rows_per_file]
+    if len(counts) <= FEW_KEYS and df.rdd.getNumPartitions() <= FEW_TASKS:
+        return df
     if not big:
         return df.repartition(*[F.col(k) for k in keys])
     key_fields = [df.schema[k] for k in keys]
@@ -88,12 +98,6 @@ def spread_partitions(df: DataFrame, keys: list[str], rows_per_file: int) -> Dat
     return salted.repartition(*[F.col(k) for k in keys], F.col("_bucket")).select(*cols)
 
 
-# An unshuffled partitioned write leaves at most one file per input task in each
-# partition; inputs of at most this many tasks need no shuffle to keep a
-# partition to a handful of files.
-FEW_TASKS = 4
-
-
 def write_partitioned(df: DataFrame, path: str, keys: list[str], dynamic: bool = False,
                       rows_per_file: int = 200_000, max_rows_per_file: int = 500_000,
                       spread: bool = True) -> int:
@@ -102,19 +106,14 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str], dynamic: bool =
     Static overwrite (the default) replaces every partition, including those
     absent from ``df``; dynamic overwrite replaces only the partitions ``df``
     holds.  With ``spread``, rows are first shuffled by :func:`spread_partitions`
-    so files stay near ``rows_per_file`` rows, unless the input has at most
-    FEW_TASKS tasks (then each partition gets at most that many files anyway);
-    no file exceeds ``max_rows_per_file``.
+    so files stay near ``rows_per_file`` rows; no file exceeds ``max_rows_per_file``.
     """
     missing = [k for k in keys if k not in df.columns]
     if missing:
         raise ValueError(f"partition keys {missing} are not columns of the input")
     if len(keys) >= len(df.columns):
         raise ValueError("at least one column must remain outside the partition keys")
-    if spread and df.rdd.getNumPartitions() > FEW_TASKS:
-        out = spread_partitions(df, keys, rows_per_file)
-    else:
-        out = df
+    out = spread_partitions(df, keys, rows_per_file) if spread else df
     counted = Counted(out)
     (counted.df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
