@@ -18,7 +18,11 @@ def data_dir() -> str:
 
 
 def tables(scale: str = "sf0.01") -> str:
-    return os.path.join(data_dir(), scale)
+    """A table folder; tests on a folder the data directory lacks (such as ``odd``) skip."""
+    path = os.path.join(data_dir(), scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {scale} tables under {data_dir()}")
+    return path
 
 
 @pytest.fixture(scope="session")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from lakezones.plans import enrollment, flight_stats, network, profiling, quality, raw_ingest
 from tests.compare import assert_same, duck
-from tests.conftest import tables
+from tests.conftest import data_dir, tables
 
 CASES = [
     (flight_stats, "origin_delay_stats"), (flight_stats, "carrier_monthly_on_time"),
@@ -28,7 +30,8 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def cons():
-    return {s: duck(tables(s)) for s in ("sf0.01", "odd")}
+    return {s: duck(os.path.join(data_dir(), s)) for s in ("sf0.01", "odd")
+            if os.path.isdir(os.path.join(data_dir(), s))}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
