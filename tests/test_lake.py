@@ -243,3 +243,26 @@ def test_compaction_merges_small_files_and_keeps_rows(spark, workdir):
     back = L.read_gold(spark, lake.gold("k"), _keys(spark).schema, ["K"])
     want = [(r["v"], r["K"] or None) for r in df.collect()]
     assert sorted(map(tuple, back.collect()), key=str) == sorted(want, key=str)
+
+
+def test_blank_header_cell_and_empty_fields(spark, workdir):
+    p = _write_text(f"{workdir}/blank.csv", 'a,,c\n1,"",\n')
+    df = read_csv(spark, p, header=True)
+    assert df.columns == ["a", "_c1", "c"]
+    assert [tuple(r) for r in df.collect()] == [("1", None, None)]
+
+
+def test_quoted_newlines_need_multiline(spark, workdir):
+    # Made-up text with a line break inside a quoted field.
+    p = _write_text(f"{workdir}/ml.csv", 'id,text\n1,"two\nlines"\n2,plain\n')
+    assert read_csv(spark, p, header=True).count() == 3
+    whole = read_csv(spark, p, header=True, multiLine="true").orderBy("id").collect()
+    assert [tuple(r) for r in whole] == [("1", "two\nlines"), ("2", "plain")]
+
+
+def test_empty_partitioned_write_reads_back_empty_with_a_schema(spark, workdir):
+    empty = spark.createDataFrame([], "K string, v int")
+    out = f"{workdir}/empty"
+    assert write_partitioned(empty, out, ["K"]) == 0
+    schema = partitioned_schema(empty.schema, ["K"])
+    assert spark.read.schema(schema).parquet(out).count() == 0
