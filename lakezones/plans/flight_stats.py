@@ -1,10 +1,11 @@
 """Delay and traffic reports over current flights.
 
-Every report starts from :func:`current_flights` (one shuffle on the natural
-key) and ends in a grouped aggregate that Spark runs as a partial aggregate per
+Every report starts from :func:`current_flights` and ends in a grouped aggregate that Spark runs as a partial aggregate per
 task plus a final one after the shuffle, so a hot airport or carrier is
 combined map-side before it moves.  Each function takes the folder holding the
-tables; the ``*_SQL`` constants state the same result in SQL for checks
+tables and, optionally, ``current``: a maintained current-flights table (see
+``lake.merge_latest``) that spares every report the selection's shuffles.  The
+``*_SQL`` constants state the same result in SQL for checks
 against another engine.
 """
 
@@ -24,15 +25,19 @@ ORIGIN_SQL = "NULLIF(upper(trim(ORIGIN)), '')"
 DEST_SQL = "NULLIF(upper(trim(DEST)), '')"
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _current(spark: SparkSession, tables_dir: str, current: DataFrame | None) -> DataFrame:
+    """``current`` when given (a maintained current-flights table), else derived from flights."""
+    if current is not None:
+        return current
     return current_flights(read_table(spark, tables_dir, "flights"))
 
 
 # ---------------------------------------------------------------- per origin
 
-def origin_delay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def origin_delay_stats(spark: SparkSession, tables_dir: str,
+                       current: DataFrame | None = None) -> DataFrame:
     """Flights, cancellations, diversions, mean delays and delayed share per origin."""
-    cur = _current(spark, tables_dir).withColumn("origin", clean_code("ORIGIN"))
+    cur = _current(spark, tables_dir, current).withColumn("origin", clean_code("ORIGIN"))
     return cur.groupBy("origin").agg(
         F.count(F.lit(1)).alias("n_flights"),
         count_if(F.col("CANCELLED") == 1).alias("n_cancelled"),
@@ -54,9 +59,10 @@ FROM {CURRENT} GROUP BY 1
 """
 
 
-def carrier_monthly_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+def carrier_monthly_on_time(spark: SparkSession, tables_dir: str,
+                            current: DataFrame | None = None) -> DataFrame:
     """Flights, arrivals, on-time arrivals (ARR_DELAY < 15) and their share per carrier and month."""
-    cur = _current(spark, tables_dir)
+    cur = _current(spark, tables_dir, current)
     return (cur.groupBy(F.col("OP_CARRIER").alias("carrier"), month_text("FL_DATE").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_flights"),
                  F.count("ARR_DELAY").alias("n_arrived"),
@@ -73,14 +79,15 @@ FROM {CURRENT} GROUP BY 1, 2
 """
 
 
-def cancellation_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cancellation_causes(spark: SparkSession, tables_dir: str,
+                        current: DataFrame | None = None) -> DataFrame:
     """Cancellations per month and cause code with their share of the month's flights.
 
     One aggregation over the flights gives counts per (month, cancelled, code);
     the month totals come from a window over that small result, not from a
     second pass over the flights.
     """
-    cur = _current(spark, tables_dir)
+    cur = _current(spark, tables_dir, current)
     cancelled = F.col("CANCELLED") == 1
     per = (cur.groupBy(month_text("FL_DATE").alias("month"),
                        F.coalesce(cancelled, F.lit(False)).alias("_c"),
@@ -105,15 +112,16 @@ FROM (SELECT strftime(FL_DATE, '%Y-%m') AS month, CANCELLATION_CODE AS cancellat
 
 # ---------------------------------------------------------------- per route
 
-def _routes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return (_current(spark, tables_dir)
+def _routes(spark: SparkSession, tables_dir: str, current: DataFrame | None) -> DataFrame:
+    return (_current(spark, tables_dir, current)
             .withColumn("origin", clean_code("ORIGIN"))
             .withColumn("dest", clean_code("DEST")))
 
 
-def route_delay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_delay_stats(spark: SparkSession, tables_dir: str,
+                      current: DataFrame | None = None) -> DataFrame:
     """Flights, mean arrival delay, delayed share and mean distance per origin-dest route."""
-    return _routes(spark, tables_dir).groupBy("origin", "dest").agg(
+    return _routes(spark, tables_dir, current).groupBy("origin", "dest").agg(
         F.count(F.lit(1)).alias("n_flights"),
         F.avg("ARR_DELAY").alias("mean_arr_delay"),
         ratio(count_if(F.col("ARR_DELAY") >= 15), F.count("ARR_DELAY")).alias("share_delayed"),
@@ -134,13 +142,14 @@ TOP_ROUTES = 20
 TOP_ROUTES_MIN_ARRIVED = 30
 
 
-def top_delayed_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_delayed_routes(spark: SparkSession, tables_dir: str,
+                       current: DataFrame | None = None) -> DataFrame:
     """The 20 routes with the highest mean arrival delay among routes with >= 30 arrivals.
 
     The order-plus-limit plans as a per-task top-k merged on one task
     (TakeOrderedAndProject), so only 20 rows per task move.
     """
-    routes = (_routes(spark, tables_dir)
+    routes = (_routes(spark, tables_dir, current)
               .where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
               .groupBy("origin", "dest")
               .agg(F.count("ARR_DELAY").alias("n_arrived"),
@@ -165,9 +174,10 @@ ORDER BY mean_arr_delay DESC, origin, dest LIMIT 20
 
 # ---------------------------------------------------------------- over time
 
-def delay_cause_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+def delay_cause_breakdown(spark: SparkSession, tables_dir: str,
+                          current: DataFrame | None = None) -> DataFrame:
     """Minutes of arrival delay by cause per carrier and year."""
-    cur = _current(spark, tables_dir)
+    cur = _current(spark, tables_dir, current)
     return cur.groupBy(F.col("OP_CARRIER").alias("carrier"),
                        F.year("FL_DATE").alias("year")).agg(
         F.count("CARRIER_DELAY").alias("n_with_cause"),
@@ -191,9 +201,10 @@ FROM {CURRENT} GROUP BY 1, 2
 """
 
 
-def daily_origin_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_origin_counts(spark: SparkSession, tables_dir: str,
+                        current: DataFrame | None = None) -> DataFrame:
     """Departures, cancellations and total departure delay per origin and day."""
-    cur = _current(spark, tables_dir).withColumn("origin", clean_code("ORIGIN"))
+    cur = _current(spark, tables_dir, current).withColumn("origin", clean_code("ORIGIN"))
     return cur.groupBy("origin", F.col("FL_DATE").alias("fl_date")).agg(
         F.count(F.lit(1)).alias("n_flights"),
         count_if(F.col("CANCELLED") == 1).alias("n_cancelled"),
@@ -209,9 +220,10 @@ FROM {CURRENT} GROUP BY 1, 2
 """
 
 
-def hourly_departure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_departure_profile(spark: SparkSession, tables_dir: str,
+                             current: DataFrame | None = None) -> DataFrame:
     """Flights, mean departure delay and share departing 15+ minutes late per scheduled hour."""
-    cur = _current(spark, tables_dir)
+    cur = _current(spark, tables_dir, current)
     hour = F.floor(F.col("CRS_DEP_TIME") / 100).cast("int")
     return cur.groupBy(hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("n_flights"),
@@ -231,13 +243,14 @@ FROM {CURRENT} GROUP BY 1
 
 # ---------------------------------------------------------------- airports
 
-def airport_traffic_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+def airport_traffic_rank(spark: SparkSession, tables_dir: str,
+                         current: DataFrame | None = None) -> DataFrame:
     """Departures, arrivals and movements per airport, ranked by movements (ties share a rank).
 
     Each flight is unpivoted into its two movements and aggregated once.  The
     rank is a window over the aggregated airports, one row per distinct code.
     """
-    cur = _routes(spark, tables_dir)
+    cur = _routes(spark, tables_dir, current)
     moves = cur.select(F.explode(F.array(
         F.struct(F.col("origin").alias("airport"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
         F.struct(F.col("dest").alias("airport"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
@@ -261,13 +274,14 @@ FROM per
 """
 
 
-def state_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def state_delay_summary(spark: SparkSession, tables_dir: str,
+                        current: DataFrame | None = None) -> DataFrame:
     """Flights, mean arrival delay and delayed share per state of the origin airport.
 
     The airport list is a fixed reference table: it is broadcast after a size
     check, so the flights are never shuffled for the join.
     """
-    cur = _current(spark, tables_dir).withColumn("origin", clean_code("ORIGIN"))
+    cur = _current(spark, tables_dir, current).withColumn("origin", clean_code("ORIGIN"))
     airports = checked_broadcast(
         read_table(spark, tables_dir, "airports").select(F.col("code").alias("origin"), "state"))
     joined = cur.join(airports, "origin", "left")
@@ -290,9 +304,10 @@ GROUP BY 1
 
 # ---------------------------------------------------------------- carriers
 
-def carrier_asof_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def carrier_asof_enrichment(spark: SparkSession, tables_dir: str,
+                            current: DataFrame | None = None) -> DataFrame:
     """Each current flight with the name of the carrier holding its code on the flight date."""
-    cur = _current(spark, tables_dir).select(
+    cur = _current(spark, tables_dir, current).select(
         "FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "LOADED_AT")
     segs = validity_segments(read_table(spark, tables_dir, "carriers"),
                              "code", "valid_from", "valid_to", "carrier_name")

@@ -46,3 +46,19 @@ def test_parquet_scan_keeps_stored_schema(spark, cons):
     df = profiling.parquet_scan(spark, d)
     assert df.schema == spark.read.parquet(f"{d}/flights.parquet").schema
     assert_same(df, cons["sf0.01"], "SELECT * FROM flights")
+
+
+def test_reports_from_a_maintained_current_table(spark, cons, workdir):
+    from pyspark.sql import functions as F
+
+    from lakezones.plans import lake
+    d = tables("sf0.01")
+    flights = spark.read.parquet(f"{d}/flights.parquet")
+    silver = f"{workdir}/current"
+    for i, year in enumerate((2018, 2016, 2017)):
+        lake.merge_latest(spark, flights.where(F.year("FL_DATE") == year), silver,
+                          f"{workdir}/merge/{i}")
+    current = spark.read.parquet(silver).drop("flight_year")
+    for name in ("origin_delay_stats", "top_delayed_routes", "carrier_asof_enrichment"):
+        df = getattr(flight_stats, name)(spark, d, current=current)
+        assert_same(df, cons["sf0.01"], getattr(flight_stats, name.upper() + "_SQL"))
