@@ -11,9 +11,12 @@ Plan, built to survive a hot group:
    moves once per task;
 2. the latest LOADED_AT per natural key is a grouped max over five columns
    (a pruned scan), also combined per task;
-3. the distinct rows are semi-joined to those maxima on the key.  A key with
-   very many distinct versions is a skewed partition of that join, which
-   adaptive execution splits across tasks.
+3. the distinct rows are inner-joined to those maxima (one row per key) on the
+   key and LOADED_AT.  An inner join, unlike a semi-join, is not moved below the
+   distinct by the optimizer, so the copies are gone before any row is shuffled
+   by key; where the maxima are small they are broadcast, and otherwise a key
+   with very many distinct versions is a skewed partition of a sort-merge join,
+   which adaptive execution splits across tasks.
 
 Dropping repeats before or after picking the latest rows gives the same
 result, because repeats share their LOADED_AT.
@@ -36,7 +39,8 @@ def latest_reports(rows: DataFrame, key: list[str] = NATURAL_KEY,
         F.max(order_col).alias("_latest"))
     cond = reduce(lambda a, b: a & b,
                   [rows[k].eqNullSafe(latest[f"_k_{i}"]) for i, k in enumerate(key)])
-    return rows.join(latest, cond & (rows[order_col] == latest["_latest"]), "left_semi")
+    joined = rows.join(latest, cond & (rows[order_col] == latest["_latest"]), "inner")
+    return joined.select(*[rows[c] for c in rows.columns])
 
 
 def current_flights(flights: DataFrame) -> DataFrame:
