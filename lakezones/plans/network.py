@@ -19,9 +19,9 @@ from lakezones.session import shared_dir
 from lakezones.sources.tables import read_table
 
 
-def flown_routes(flights: DataFrame) -> DataFrame:
+def flown_routes(flights: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Distinct (src, dst) of current, not cancelled flights with both codes known."""
-    cur = current_flights(flights)
+    cur = current if current is not None else current_flights(flights)
     return (cur.where(F.col("CANCELLED") == 0)
             .select(clean_code("ORIGIN").alias("src"), clean_code("DEST").alias("dst"))
             .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
@@ -48,9 +48,11 @@ def hops_from(spark: SparkSession, edges: DataFrame, start: str) -> DataFrame:
         frontier = step
 
 
-def route_reachability_hops(spark: SparkSession, tables_dir: str, start: str = "ABR") -> DataFrame:
+def route_reachability_hops(spark: SparkSession, tables_dir: str, start: str = "ABR",
+                            current: DataFrame | None = None) -> DataFrame:
     """Fewest flight legs from ``start`` to every airport reachable over flown routes."""
-    return hops_from(spark, flown_routes(read_table(spark, tables_dir, "flights")), start)
+    routes = flown_routes(read_table(spark, tables_dir, "flights"), current)
+    return hops_from(spark, routes, start)
 
 
 ROUTE_REACHABILITY_HOPS_SQL = f"""

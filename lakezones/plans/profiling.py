@@ -145,14 +145,16 @@ DESCRIBE_BY_ORIGIN_SQL = "\nUNION ALL\n".join(
     f"FROM flights GROUP BY 1" for c in ["DEP_DELAY", "ARR_DELAY"])
 
 
-def approx_delay_quantiles(spark: SparkSession, tables_dir: str,
-                           accuracy: int = 10000) -> DataFrame:
+def approx_delay_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000,
+                           current: DataFrame | None = None) -> DataFrame:
     """Median, 90th and 99th percentile arrival delay per cleaned origin over current flights.
 
     ``percentile_approx`` keeps a mergeable sketch per group, with rank error at
     most n / accuracy, and merges it across tasks like any partial aggregate.
+    ``current`` may be a maintained current-flights table.
     """
-    cur = current_flights(_flights(spark, tables_dir)).withColumn("origin", clean_code("ORIGIN"))
+    cur = current if current is not None else current_flights(_flights(spark, tables_dir))
+    cur = cur.withColumn("origin", clean_code("ORIGIN"))
     q = F.percentile_approx("ARR_DELAY", [0.5, 0.9, 0.99], accuracy)
     return (cur.groupBy("origin")
             .agg(F.count("ARR_DELAY").alias("n"), q.alias("_q"))
