@@ -9,16 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakezones.llm import mixing, near_duplicates, packing, quality, repeated_passages
+from lakezones.llm import mixing, near_duplicates, packing, repeated_passages, text_quality
 from lakezones.llm.scratch import new_folder
 from lakezones.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labelled ones, rejects."""
-    machine = quality.train(docs, read_table(spark, sf_dir, "labels"))
-    scored = quality.with_scores(docs, machine, score_column="_score")
-    return scored.where(F.col("_score") >= quality.MIN_SCORE).select(*docs.columns)
+    machine = text_quality.train(docs, read_table(spark, sf_dir, "labels"))
+    scored = text_quality.with_scores(docs, machine, score_column="_score")
+    return scored.where(F.col("_score") >= text_quality.MIN_SCORE).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
