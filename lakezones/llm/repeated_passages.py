@@ -234,13 +234,14 @@ def strip_repeats(documents: DataFrame, text_column: str = "text", window: int =
     # rows of equal columns share a ref, and rightly so: they have the same windows
     keyed = documents.withColumn("_ref", F.xxhash64(F.array(*ids), F.col(text_column)))
     with Scratch(documents.sparkSession, "repeated-passages") as scratch:
-        spans = repeated_windows(scratch, keyed.select(F.col("_ref").alias("ref"), F.col(text_column).alias("text")), window)
-        joined = keyed.join(spans.hint("merge"), keyed["_ref"] == spans["ref"], "left").select(
-            *[keyed[c] for c in documents.columns], F.col("spans").alias("_spans"))
-        schema = T.StructType([*documents.schema.fields, T.StructField("_words", T.LongType()),
-                               T.StructField("_removed", T.LongType())])
-        return scratch.result(joined.mapInArrow(
-            _strip(documents.columns.index(text_column), len(documents.columns), window), schema))
+        texts = keyed.select(F.col("_ref").alias("ref"), F.col(text_column).alias("text"))
+        spans = scratch.result(repeated_windows(scratch, texts, window))
+    joined = keyed.join(spans.hint("merge"), keyed["_ref"] == spans["ref"], "left").select(
+        *[keyed[c] for c in documents.columns], F.col("spans").alias("_spans"))
+    schema = T.StructType([*documents.schema.fields, T.StructField("_words", T.LongType()),
+                           T.StructField("_removed", T.LongType())])
+    return joined.mapInArrow(
+        _strip(documents.columns.index(text_column), len(documents.columns), window), schema)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
