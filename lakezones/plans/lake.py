@@ -121,7 +121,7 @@ def raw_to_silver(spark: SparkSession, raw_path: str, silver_path: str,
 
 
 def silver_to_gold(spark: SparkSession, silver_path: str, gold_path: str, key: str = "ORIGIN",
-                   rows_per_file: int = 200_000) -> StageResult:
+                   rows_per_file: int | None = None) -> StageResult:
     """Publish a silver dataset to gold partitioned by ``key``, replacing every gold partition."""
     started = _now()
     guard_overlap(spark, [silver_path], gold_path)
@@ -168,9 +168,9 @@ def refresh(spark: SparkSession, lake: Lake, dataset: str, batch: str | int,
             on_stage: Callable[[str], None] | None = None) -> list[StageResult]:
     """Take one batch from raw to silver to gold.
 
-    Each finished stage leaves a marker naming the input it consumed.  Started
-    again with the same arguments, a stage whose marker matches its input is
-    skipped; any other stage is redone whole (silver by overwrite, gold by a
+    A finished silver stage leaves a marker with the files it read and wrote, and gold
+    has one marker for each dataset with the batch, key and silver files it holds now.
+    A stage is skipped only if its marker matches what is in place; any other is redone whole (silver by overwrite, gold by a
     new staged publish), so every output is complete exactly once.  Audit rows
     are appended to the lake's audit table as stages finish.
     """
@@ -182,22 +182,24 @@ def refresh(spark: SparkSession, lake: Lake, dataset: str, batch: str | int,
     raw_sig = _signature(spark, raw)
     s_mark = f"{marks}/raw_to_silver.json"
     prior = storage.read_text(spark, s_mark)
-    if prior and json.loads(prior).get("input") == raw_sig:
+    mark = json.loads(prior) if prior else {}
+    if mark.get("input") == raw_sig and mark.get("output") == _signature(spark, silver):
         s_res = StageResult.from_json(json.loads(prior)["result"])
     else:
         s_res = raw_to_silver(spark, raw, silver, schema=raw_schema)
         storage.write_text(spark, s_mark, json.dumps({"input": raw_sig,
+                                                      "output": _signature(spark, silver),
                                                       "result": s_res.to_json()}))
         _append_audit(spark, lake, dataset, batch, run_id, s_res)
     results.append(s_res)
     if on_stage:
         on_stage("silver_written")
 
-    silver_sig = _signature(spark, silver)
-    g_mark = f"{marks}/silver_to_gold.json"
+    held = {"batch": str(batch), "key": key, "input": _signature(spark, silver)}
+    g_mark = lake.state(f"refresh/{dataset}/gold.json")
     prior = storage.read_text(spark, g_mark)
-    if prior and json.loads(prior).get("input") == silver_sig and storage.exists(
-            spark, lake.gold(dataset)):
+    if (prior and json.loads(prior).get("held") == held
+            and storage.exists(spark, lake.gold(dataset))):
         g_res = StageResult.from_json(json.loads(prior)["result"])
     else:
         started = _now()
@@ -205,7 +207,7 @@ def refresh(spark: SparkSession, lake: Lake, dataset: str, batch: str | int,
         df = read_parquet(spark, silver)
         rows = publish_atomically(spark, lake, dataset, df, key, run_id, on_stage)
         g_res = StageResult("silver_to_gold", rows, started, _now(), df.schema)
-        storage.write_text(spark, g_mark, json.dumps({"input": silver_sig,
+        storage.write_text(spark, g_mark, json.dumps({"held": held,
                                                       "result": g_res.to_json()}))
         _append_audit(spark, lake, dataset, batch, run_id, g_res)
     results.append(g_res)

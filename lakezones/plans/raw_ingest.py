@@ -92,7 +92,7 @@ def load_landed_lines(lines: DataFrame, silver_path: str, quarantine_path: str,
 
     The lines are parsed once and kept (memory, spilling to disk) for the two or
     three writes; a lost executor's share is parsed again from the input.
-    Silver is written with dynamic partition overwrite, so loading one year's
+    All are written with dynamic partition overwrite, so loading one year's
     files replaces that year only.
     """
     parsed = parse_landed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
@@ -104,7 +104,9 @@ def load_landed_lines(lines: DataFrame, silver_path: str, quarantine_path: str,
         (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_year").parquet(quarantine_path))
         if counts_path is not None:
-            line_counts(parsed).write.mode("overwrite").parquet(counts_path)
+            (line_counts(parsed).withColumn("batch_year", batch_year("file_name"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_year").parquet(counts_path))
     finally:
         parsed.unpersist()
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 ROWS = "rows_written"
@@ -48,75 +47,47 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     return counted.rows
 
 
-# A partitioned dataset with more partitions than this is refused: every
-# partition is a folder, and the per-key counts below travel through the driver.
-MAX_PARTITIONS = 100_000
-
-
-# An unshuffled partitioned write leaves at most one file per input task in each
-# partition.  With at most FEW_TASKS tasks and FEW_KEYS key values that is a
-# handful of files in all, and the shuffle below is skipped.
-FEW_TASKS = 4
-FEW_KEYS = 16
-
-
 def spread_partitions(df: DataFrame, keys: list[str], rows_per_file: int) -> DataFrame:
     """Shuffle rows so that each key value's rows sit in about ceil(n / rows_per_file)
-    tasks, each holding only whole groups of one key value.
-
-    Rows per key value come from one aggregate over the key columns only (a
-    pruned scan), collected as at most MAX_PARTITIONS rows.  A key of n rows is
-    cut into ceil(n / rows_per_file) buckets by a hash of the whole row
-    (deterministic, so a recomputed task gets the same rows) and the shuffle goes
-    by (key, bucket): a hot key spreads over many tasks and files, a small key
-    stays in one file.  When no key needs cutting, the shuffle is by key alone,
-    and an input of few tasks and few key values is not shuffled at all.
+    groups, each written as one file.
+
+    Rows are counted per key value in one aggregation over the key columns, and joined
+    back, so any number of key values will do.  Rows are dealt to the groups by their
+    place in the input, so copies of one row spread like any other rows.  The number of
+    tasks follows the number of groups.
     """
     cols = df.columns
-    counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-              .limit(MAX_PARTITIONS + 1).collect())
-    if len(counts) > MAX_PARTITIONS:
-        raise ValueError(f"more than {MAX_PARTITIONS} partitions for keys {keys}")
-    big = [tuple(r[k] for k in keys) + (-(-r["_n"] // rows_per_file),)
-           for r in counts if r["_n"] > rows_per_file]
-    if len(counts) <= FEW_KEYS and df.rdd.getNumPartitions() <= FEW_TASKS:
-        return df
-    if not big:
-        return df.repartition(*[F.col(k) for k in keys])
-    key_fields = [df.schema[k] for k in keys]
-    sizes = df.sparkSession.createDataFrame(
-        big, T.StructType([T.StructField(f"_k_{i}", f.dataType, True)
-                           for i, f in enumerate(key_fields)]
-                          + [T.StructField("_b", T.IntegerType(), False)]))
-    cond = None
+    counts = df.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_groups"))
+    counts = counts.select(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)], "_groups")
+    tasks = counts.agg(F.coalesce(F.sum("_groups"), F.lit(1))).first()[0]
+    placed = df.withColumn("_place", F.monotonically_increasing_id())
+    cond = F.lit(True)
     for i, k in enumerate(keys):
-        c = df[k].eqNullSafe(sizes[f"_k_{i}"])
-        cond = c if cond is None else cond & c
-    joined = df.join(F.broadcast(sizes), cond, "left")
-    buckets = F.coalesce(F.col("_b"), F.lit(1))
-    salted = joined.withColumn("_bucket", F.pmod(F.xxhash64(*[df[c] for c in cols]), buckets))
-    return salted.repartition(*[F.col(k) for k in keys], F.col("_bucket")).select(*cols)
+        cond &= placed[k].eqNullSafe(counts[f"_k_{i}"])
+    dealt = placed.join(counts, cond).withColumn("_group", F.pmod("_place", "_groups"))
+    return dealt.repartition(int(tasks), *[F.col(k) for k in keys], F.col("_group")).select(*cols)
 
 
 def write_partitioned(df: DataFrame, path: str, keys: list[str], dynamic: bool = False,
-                      rows_per_file: int = 200_000, max_rows_per_file: int = 500_000,
-                      spread: bool = True) -> int:
+                      rows_per_file: int | None = None, max_rows_per_file: int | None = None) -> int:
     """Parquet partitioned by ``keys``, one folder per key value.
 
     Static overwrite (the default) replaces every partition, including those
     absent from ``df``; dynamic overwrite replaces only the partitions ``df``
-    holds.  With ``spread``, rows are first shuffled by :func:`spread_partitions`
-    so files stay near ``rows_per_file`` rows; no file exceeds ``max_rows_per_file``.
+    holds.  Rows are gathered by key, and Spark cuts keys of much data into tasks of
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, so file sizes follow bytes.
+    ``rows_per_file`` asks for files of about so many rows instead, by
+    :func:`spread_partitions`; ``max_rows_per_file`` is a limit for every file.
     """
     missing = [k for k in keys if k not in df.columns]
     if missing:
         raise ValueError(f"partition keys {missing} are not columns of the input")
     if len(keys) >= len(df.columns):
         raise ValueError("at least one column must remain outside the partition keys")
-    out = spread_partitions(df, keys, rows_per_file) if spread else df
+    out = spread_partitions(df, keys, rows_per_file) if rows_per_file else df.hint("rebalance", *keys)
     counted = Counted(out)
     (counted.df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-     .option("maxRecordsPerFile", str(max_rows_per_file))
+     .option("maxRecordsPerFile", str(max_rows_per_file or 0))
      .partitionBy(*keys).parquet(path))
     return counted.rows

@@ -7,6 +7,7 @@ HDFS and S3-compatible stores.
 from __future__ import annotations
 
 import posixpath
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -122,8 +123,11 @@ class OverlapError(ValueError):
 
 
 def overlaps(a: str, b: str) -> bool:
-    """True when qualified paths a and b are equal or one lies inside the other."""
-    a, b = a.rstrip("/"), b.rstrip("/")
+    """True when qualified paths a and b are equal or one lies inside the other.
+
+    ``s3``, ``s3a`` and ``s3n`` name the same store.
+    """
+    a, b = (re.sub(r"^s3[an]?:", "s3:", p.rstrip("/"), flags=re.IGNORECASE) for p in (a, b))
     return a == b or a.startswith(b + "/") or b.startswith(a + "/")
 
 

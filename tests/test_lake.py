@@ -235,7 +235,7 @@ def test_s3a_options_read_keys_from_environment(monkeypatch):
 def test_compaction_merges_small_files_and_keeps_rows(spark, workdir):
     lake = Lake(f"{workdir}/lake")
     df = _keys(spark).union(_keys(spark)).repartition(6)
-    write_partitioned(df, lake.gold("k"), ["K"], spread=False)
+    df.write.partitionBy("K").parquet(lake.gold("k"))
     report = {r["origin"]: r for r in L.compact_gold(spark, lake, "k", _keys(spark).schema,
                                                      "K").collect()}
     assert sum(r["n_rows"] for r in report.values()) == 12
@@ -266,3 +266,42 @@ def test_empty_partitioned_write_reads_back_empty_with_a_schema(spark, workdir):
     assert write_partitioned(empty, out, ["K"]) == 0
     schema = partitioned_schema(empty.schema, ["K"])
     assert spark.read.schema(schema).parquet(out).count() == 0
+
+
+def _land_year(spark, lake, year, rows):
+    spark.range(rows).selectExpr("concat('O', id % 3) ORIGIN", "concat('D', id % 2) DEST", f"{year} Y").write.mode(
+        "overwrite").option("header", "true").csv(lake.raw("ds", year))
+
+
+def test_refresh_skips_only_what_is_in_place(spark, workdir):
+    lake = Lake(workdir)
+    _land_year(spark, lake, 2017, 20)
+    _land_year(spark, lake, 2018, 30)
+    for year, rows in ((2018, 30), (2017, 20), (2018, 30)):
+        L.refresh(spark, lake, "ds", year)
+        gold = spark.read.parquet(lake.gold("ds"))
+        assert [tuple(r) for r in gold.groupBy("Y").count().collect()] == [(year, rows)]
+    L.refresh(spark, lake, "ds", 2018, key="DEST")
+    assert os.path.isdir(f"{lake.gold('ds')}/DEST=D0")
+    storage.rename(spark, lake.silver("ds", 2018), f"{workdir}/lost")
+    L.refresh(spark, lake, "ds", 2018, key="DEST")
+    assert spark.read.parquet(lake.silver("ds", 2018)).count() == 30
+
+
+def test_s3_schemes_name_one_store():
+    assert storage.overlaps("s3://silver/x", "s3a://silver/x/y")
+    assert not storage.overlaps("s3://silver/x", "s3a://silver/xy")
+
+
+def test_copies_of_one_row_spread_over_files(spark, workdir):
+    out = f"{workdir}/copies"
+    write_partitioned(spark.range(10_000).selectExpr("'k' K", "1 V"), out, ["K"], rows_per_file=1000)
+    files = spark.read.parquet(out).groupBy("_metadata.file_path").count().collect()
+    assert len(files) > 3 and sum(r["count"] for r in files) == 10_000
+
+
+def test_grades_beyond_any_number_are_null(spark):
+    from lakezones.functions.enrollment import parse_grade
+
+    rows = spark.createDataFrame([("99999999999",), ("05",)], "g string").select(parse_grade("g").alias("g")).collect()
+    assert [r.g for r in rows] == [None, 5]
