@@ -30,6 +30,9 @@ BANDS = 40
 BAND_ROWS = 6
 """40 bands of 6 coordinates miss a pair of similarity 0.8 about 5 times in a million."""
 
+BLOCK_TEXTS = 128
+"""Texts in a block of the exact comparison."""
+
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -101,19 +104,52 @@ def _signatures(shingle_words: int):
     return sign
 
 
-def _compare(shingle_words: int, min_percent: int):
+def _similar(left: int | np.ndarray, right: int | np.ndarray, both: int | np.ndarray, min_percent: int):
+    return 100 * both >= min_percent * (left + right - both)
+
+
+def _compare_pairs(shingle_words: int, min_percent: int):
+    """Keep the pairs (a, b, text, text) whose full sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 2):
-                linked = []
-                for left, right in zip(shingle_sets(part.column(2), shingle_words),
-                                       shingle_sets(part.column(3), shingle_words), strict=True):
-                    both = len(np.intersect1d(left, right, assume_unique=True))
-                    linked.append(100 * both >= min_percent * (len(left) + len(right) - both))
+                linked = [_similar(len(left), len(right), len(np.intersect1d(left, right, assume_unique=True)),
+                                   min_percent)
+                          for left, right in zip(shingle_sets(part.column(2), shingle_words),
+                                                 shingle_sets(part.column(3), shingle_words), strict=True)]
                 yield part.select([0, 1]).filter(pa.array(linked, pa.bool_()))
     return compare
 
 
+def _compare_blocks(shingle_words: int, min_percent: int):
+    """The links between each text of the left block and each of the right."""
+    def links(left: pa.StructScalar, right: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+        sets = shingle_sets(right.values.field(1), shingle_words)
+        nodes = right.values.field(0).to_numpy()
+        lengths = np.array([len(s) for s in sets])
+        values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), lengths)
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], owner[order]
+        found = []
+        for node, own in zip(left.values.field(0).to_numpy(), shingle_sets(left.values.field(1), shingle_words),
+                             strict=True):
+            begin = np.searchsorted(values, own)
+            count = np.searchsorted(values, own, side="right") - begin
+            hits = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - begin, count)
+            both = np.bincount(owner[hits], minlength=len(sets))
+            met = nodes[_similar(len(own), lengths, both, min_percent) & (nodes != node)]
+            found.append((np.full(len(met), node), met))
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch.column(0), batch.column(1), strict=True):
+                a, b = links(left, right)
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b), pa.int64()),
+                                                  pa.array(np.maximum(a, b), pa.int64())], names=["a", "b"])
+    return compare
+
+
 def _may_link(n: Column, m: Column, min_percent: int) -> Column:
     """Whether sets of these sizes can be similar enough at all."""
     return 100 * F.least(n, m) >= min_percent * F.greatest(n, m)
@@ -127,10 +163,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     component_id (the smallest id in its group), representative (whether the row is the one
     of its group to keep; exact repeats of that row, id included, are all marked).
 
-    Documents of equal shingle sets count as one node with its copies, so a group of copies
-    costs one comparison a copy at most.  Within a bucket of candidates all are compared to one
-    centre first; only sets in still separate groups are compared pairwise, so a large group of
-    near copies isn't expanded into pairs.  Null and blank texts link with nothing.  A null id is
+    Documents of equal shingle sets are one node, so copies are never compared, and a large
+    group of near copies isn't expanded into pairs (see ``_link``).  Null and blank texts link with nothing.  A null id is
     never a group's smallest unless the group has no other; other columns are ignored.
     """
     spark = documents.sparkSession
@@ -174,53 +208,51 @@ def _link(scratch: Scratch, members: DataFrame, texts: DataFrame, shingle_words:
           min_percent: int) -> DataFrame:
     """(node, component) of the nodes with links, from buckets (key, node, n).
 
-    Rounds compare each bucket's members to a centre, a new one each round, and merge what is
-    linked.  When rounds stop paying, all pairs that are still in different groups are compared,
-    so no candidate pair stays undecided.
+    First every member of a bucket is compared to its centre, the member that meets most others
+    over all buckets, and what is linked becomes one component.  Of most groups that settles
+    everything.  Members that their bucket's main component didn't take in are then compared to
+    that component and to each other, block by block, so no candidate pair stays undecided.
     """
-    links = tested = None
-    state = members.withColumn("component", F.col("node"))
-    undecided, turn = None, 0
-    while True:
-        spread = state.groupBy("key", "component").agg(F.count("*").alias("m")).groupBy("key").agg(
-            ((F.sum("m") * F.sum("m") - F.sum(F.col("m") * F.col("m"))) / 2).alias("pairs"),
-            F.sum("m").alias("size")).where("pairs > 0")
-        pairs_left, rows = spread.agg(F.coalesce(F.sum("pairs"), F.lit(0)),
-                                      F.coalesce(F.sum("size"), F.lit(0))).first()
-        if not pairs_left:
-            break
-        last = pairs_left <= 2 * rows or (undecided is not None and pairs_left > 0.7 * undecided)
-        undecided, turn = pairs_left, turn + 1
-        one, two = state.alias("one"), state.alias("two")
-        if last:
-            met = one.join(two, F.col("one.key") == F.col("two.key"))
-        else:
-            centre = state.groupBy("key").agg(
-                F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "n", "component")).alias("c"))
-            met = one.join(centre.select("key", "c.node", "c.n", "c.component").alias("two"),
-                           F.col("one.key") == F.col("two.key"))
-        pairs = met.where((F.col("one.component") != F.col("two.component"))
-                          & (F.lit(not last) | (F.col("one.node") < F.col("two.node")))
-                          & _may_link(F.col("one.n"), F.col("two.n"), min_percent)).select(
-            F.least("one.node", "two.node").alias("a"), F.greatest("one.node", "two.node").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = scratch.table(pairs)
-        tested = pairs if tested is None else tested.union(pairs)
-        found = scratch.table(
-            pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-            .select("a", "b", "left", "right")
-            .mapInArrow(_compare(shingle_words, min_percent), "a long, b long"))
-        links = found if links is None else links.union(found)
-        groups = scratch.table(connected_components(scratch, links))
-        if last:
-            return groups
-        state = scratch.table(members.join(groups, "node", "left").select(
-            "key", "node", "n", F.coalesce("component", "node").alias("component")))
-    if links is None:
-        return scratch.spark.createDataFrame([], "node long, component long")
-    return groups
+    sizes = members.groupBy("key").agg(F.count("*").alias("size"))
+    weights = members.join(sizes, "key").groupBy("node").agg(F.sum("size").alias("weight"))
+    centres = members.join(weights, "node").groupBy("key").agg(
+        F.max(F.struct("weight", "node", "n")).alias("centre"))
+    pairs = scratch.table(
+        members.join(centres, "key")
+        .where((F.col("node") != F.col("centre.node")) & _may_link(F.col("n"), F.col("centre.n"), min_percent))
+        .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
+        .distinct())
+    links = scratch.table(
+        pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
+        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
+        .select("a", "b", "left", "right")
+        .mapInArrow(_compare_pairs(shingle_words, min_percent), "a long, b long"))
+    groups = connected_components(scratch, links)
+    state = scratch.table(members.join(groups, "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component")))
+
+    parts = state.groupBy("key", "component").agg(F.count("*").alias("size"))
+    main = parts.groupBy("key").agg(F.max(F.struct("size", "component")).alias("main"),
+                                    F.count("*").alias("parts")).where("parts > 1")
+    left_out = scratch.table(
+        state.join(main.select("key", F.col("main.component").alias("main")), "key")
+        .where("component != main").select("main", "node").distinct())
+    several = left_out.groupBy("main").agg(F.count("*").alias("size"))
+    taken_in = state.select(F.col("component").alias("main"), "node").distinct().join(
+        several.select("main"), "main", "left_semi")
+    others = taken_in.union(left_out.join(several.where("size > 1").select("main"), "main", "left_semi"))
+    tiles = _blocks(left_out, texts, "left").join(_blocks(others, texts, "right"), "main")
+    more = scratch.table(tiles.select("left", "right").mapInArrow(
+        _compare_blocks(shingle_words, min_percent), "a long, b long"))
+    return scratch.table(connected_components(scratch, links.union(more)))
+
+
+def _blocks(nodes: DataFrame, texts: DataFrame, name: str) -> DataFrame:
+    """(main, name): the texts of each main component's nodes in blocks of about BLOCK_TEXTS."""
+    counts = nodes.groupBy("main").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
+    return (nodes.join(counts, "main").join(texts, "node")
+            .groupBy("main", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+            .agg(F.collect_list(F.struct("node", "text")).alias(name)).drop("block"))
 
 
 def one_of_each_group(documents: DataFrame, **options: object) -> DataFrame:
