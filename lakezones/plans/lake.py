@@ -358,10 +358,10 @@ def merge_latest(spark: SparkSession, updates: DataFrame, silver_root: str, stag
     for p in parts[1:]:
         merged = merged.unionByName(p)
     current = current_flights(merged).withColumn(year_col, F.year("FL_DATE"))
-    write_partitioned(current, staging, [year_col], dynamic=False, spread=False)
+    write_partitioned(current, staging, [year_col], dynamic=False)
     staged = read_partitioned(spark, staging, partitioned_schema(
         FLIGHTS_SCHEMA, [year_col], {year_col: T.IntegerType()}))
-    rows = write_partitioned(staged, silver_root, [year_col], dynamic=True, spread=False)
+    rows = write_partitioned(staged, silver_root, [year_col], dynamic=True)
     return StageResult("merge", rows, started, _now(), FLIGHTS_SCHEMA)
 
 
