@@ -24,7 +24,8 @@ from lakezones import storage
 from lakezones.functions.times import as_wall_clock
 from lakezones.operators.current import current_flights
 from lakezones.schema import FLIGHT_NAMES, FLIGHTS_SCHEMA
-from lakezones.sinks.files import write_csv, write_parquet, write_partitioned
+from lakezones.sinks.files import (replace_partitions, write_csv, write_parquet,
+                                   write_partitioned)
 from lakezones.sources.csv import read_csv
 from lakezones.sources.parquet import partitioned_schema, read_parquet, read_partitioned
 from lakezones.storage import Lake, guard_overlap
@@ -367,17 +368,16 @@ def merge_latest(spark: SparkSession, updates: DataFrame, silver_root: str, stag
 
 def publish_year(spark: SparkSession, silver_path: str, gold_root: str, year: int,
                  key: str = "ORIGIN", year_col: str = "batch_year") -> StageResult:
-    """Publish one yearly silver batch to gold under ``<year_col>=<year>``, by ``key``.
+    """Publish one yearly silver batch to gold, partitioned by ``key`` and then ``year_col``.
 
-    The year's folder is replaced whole (static overwrite of that folder only),
-    so republishing a year replaces exactly that year's rows and never touches
-    another year.  Gold read from its root carries ``year_col`` and ``key`` last.
+    That year's rows are replaced under every key value, also where the batch has none now;
+    other years stay as they are.  All years of one key value are one partition of gold.
     """
     started = _now()
-    dest = f"{gold_root.rstrip('/')}/{year_col}={year}"
-    guard_overlap(spark, [silver_path], dest)
+    guard_overlap(spark, [silver_path], gold_root)
     df = read_parquet(spark, silver_path)
-    rows = write_partitioned(df, dest, [key], dynamic=False)
+    rows = replace_partitions(df.withColumn(year_col, F.lit(year)), gold_root, [key, year_col],
+                              [f"{key}=*/{year_col}={year}"])
     return StageResult("silver_to_gold", rows, started, _now(), df.schema)
 
 

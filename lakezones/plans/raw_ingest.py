@@ -3,14 +3,13 @@
 Input is a frame of landed lines (file_name, line_no, line), as read from the
 raw zone by :func:`lakezones.sources.rawfiles.read_landed_lines` or kept as a
 table.  A file's delimiter is that of its first header line; it comes from one
-aggregation to a row per file, joined back to the lines (AQE turns that join
-into a broadcast once it sees how few files there are).  Everything else is
-per-line column expressions, so parsing runs inside the scan's stage.
+aggregation to a row per file, checkpointed so that its size is known before it is
+joined back.  Everything else is per-line column expressions, so parsing runs inside
+the scan's stage.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +18,17 @@ from lakezones.functions.rawtext import (INTEGER_TEXT, ISO_DATE_TEXT, DECIMAL_TE
                                          header_delimiter, split_fields, typed_columns,
                                          well_formed)
 from lakezones.functions.stats import count_if
+from lakezones.operators.joins import checked_broadcast
 from lakezones.schema import FIELD_NAMES
+from lakezones.session import shared_dir
+from lakezones.sinks.files import replace_partitions
+from lakezones.sources.parquet import DEFAULT_PARTITION
 from lakezones.sources.tables import read_table
 
 GOOD, BAD_FIELDS, BAD_VALUE, BLANK, HEADER = "good", "fields", "value", "blank", "header"
 BAD = [BAD_FIELDS, BAD_VALUE]
+# For reading a quarantine, which has no files to take a schema from while all lines are good.
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, reason string"
 
 
 def _tagged(lines: DataFrame) -> DataFrame:
@@ -42,8 +47,9 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     """Every landed line with its outcome: 'blank', 'header', 'good', 'fields' (not 28
     fields ending in an empty one) or 'value' (a field that does not parse as its
     type), and the split fields of the candidate data lines."""
+    shared_dir(lines.sparkSession)
     tagged = _tagged(lines)
-    data = tagged.join(file_delimiters(tagged), "file_name")
+    data = tagged.join(checked_broadcast(file_delimiters(tagged).checkpoint()), "file_name")
     candidate = (F.col("_text") != "") & F.col("_hdelim").isNull()
     data = data.withColumn("_fields", F.when(candidate, split_fields(F.col("_text"),
                                                                      F.col("_delim"))))
@@ -87,28 +93,21 @@ def csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_landed_lines(lines: DataFrame, silver_path: str, quarantine_path: str,
                       counts_path: str | None = None) -> None:
-    """Write good lines to silver partitioned by batch year, bad lines to quarantine,
-    and (optionally) lines read, loaded and rejected per file.
+    """Write good lines to silver, bad lines to quarantine and (optionally) lines read,
+    loaded and rejected per file, each partitioned by batch year.
 
-    The lines are parsed once and kept (memory, spilling to disk) for the two or
-    three writes; a lost executor's share is parsed again from the input.
-    All are written with dynamic partition overwrite, so loading one year's
-    files replaces that year only.
+    The years of the input are replaced whole in all three, also where a year has no good
+    or no bad lines now; other years stay as they are.
     """
-    parsed = parse_landed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = good_rows(parsed).withColumn("batch_year", batch_year("file_name"))
-        (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_year").parquet(silver_path))
-        bad = bad_rows(parsed).withColumn("batch_year", batch_year("file_name"))
-        (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_year").parquet(quarantine_path))
-        if counts_path is not None:
-            (line_counts(parsed).withColumn("batch_year", batch_year("file_name"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_year").parquet(counts_path))
-    finally:
-        parsed.unpersist()
+    parsed = parse_landed_lines(lines).withColumn("batch_year", batch_year("file_name"))
+    years = [f"batch_year={DEFAULT_PARTITION if y is None else y}"
+             for (y,) in parsed.select("batch_year").distinct().collect()]
+    outputs = [(good_rows(parsed), silver_path), (bad_rows(parsed), quarantine_path)]
+    if counts_path is not None:
+        outputs.append((line_counts(parsed), counts_path))
+    for frame, path in outputs:
+        replace_partitions(frame.withColumn("batch_year", batch_year("file_name")), path,
+                           ["batch_year"], years)
 
 
 # ---------------------------------------------------------------- inventory

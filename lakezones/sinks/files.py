@@ -6,9 +6,12 @@ attached to the written plan, so counting never reads the output again.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lakezones import storage
 
 ROWS = "rows_written"
 
@@ -91,3 +94,18 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str], dynamic: bool =
      .option("maxRecordsPerFile", str(max_rows_per_file or 0))
      .partitionBy(*keys).parquet(path))
     return counted.rows
+
+
+def replace_partitions(df: DataFrame, path: str, keys: list[str], folders: list[str]) -> int:
+    """Replace all partitions that match ``folders`` by the rows of ``df``.
+
+    ``folders`` are patterns of partition folders, such as ``ORIGIN=*/batch_year=2017``.
+    Dynamic overwrite keeps the partitions that get no rows; files that outlive the write
+    show which they are, and their folders are set aside.  A stopped call can be repeated.
+    """
+    spark = df.sparkSession
+    before = storage.files_matching(spark, path, folders)
+    rows = write_partitioned(df, path, keys, dynamic=True)
+    outlived = before & storage.files_matching(spark, path, folders)
+    storage.set_aside(spark, path, {posixpath.dirname(f) for f in outlived})
+    return rows

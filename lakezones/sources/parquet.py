@@ -52,14 +52,16 @@ def partition_folder(key: str, value: str | None) -> str:
 
 
 def read_partition(spark: SparkSession, root: str, values: dict[str, str | None],
-                   schema: StructType, keep_keys: bool = False) -> DataFrame:
+                   schema: StructType, keep_keys: bool = False,
+                   must_exist: bool = False) -> DataFrame:
     """One partition by its key values, reading only that partition's folder.
 
     The folder path is built the way the writer names it (escaping included) and
     read with ``basePath`` set to the root, so neither the other partitions'
     folders nor their files are listed or scanned; a value with no folder gives
-    no rows.  ``values`` names the partition keys in folder order.  Key columns
-    are dropped unless ``keep_keys``.  The equality filter is kept, so the plan
+    no rows, or an error with ``must_exist``.  ``values`` names the outermost partition
+    keys in folder order; other keys are an error.  Key columns are dropped unless
+    ``keep_keys``.  The equality filter is kept, so the plan
     also prunes if a caller widens the path.
     """
     leaf = root.rstrip("/") + "/" + "/".join(partition_folder(k, v) for k, v in values.items())
@@ -67,6 +69,10 @@ def read_partition(spark: SparkSession, root: str, values: dict[str, str | None]
              for k, v in values.items()]
     if storage.exists(spark, leaf):
         df = spark.read.schema(schema).option("basePath", root).parquet(leaf)
+    elif must_exist:
+        raise FileNotFoundError(f"no partition {leaf}")
+    elif not storage.files_matching(spark, root, ["/".join(f"{k}=*" for k in values)]):
+        raise ValueError(f"{root} is not partitioned by {list(values)} outermost")
     else:
         df = spark.createDataFrame([], schema)
     out = df.where(reduce(lambda a, b: a & b, conds))

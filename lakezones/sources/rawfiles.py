@@ -1,30 +1,42 @@
 """Landed text files as numbered lines.
 
-Each file is read whole (``wholetext``) so that its lines can be numbered in
-file order, then split into (file_name, line_no, line).  A file is one task:
-this fits landed batch files of up to a few hundred megabytes; bigger drops
-should be cut into several files when they land.
+Spark reads large files in splits, so the lines of one file come from several tasks.
+Lines are numbered within their split, and the lines of the splits before it are added.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakezones.operators.joins import checked_broadcast
+from lakezones.session import shared_dir
 
-def lines_of_files(files: DataFrame, root: str) -> DataFrame:
-    """From (path, value) rows of whole files: (file_name relative to ``root``, line_no, line).
 
-    A final line end does not start an extra empty line.
+def number_lines(text: DataFrame, root: str) -> DataFrame:
+    """From a text scan (column ``value``, a row per line) of files under ``root``:
+    (file_name relative to ``root``, line_no, line).
+
+    The scan is checkpointed, because two scans may cut a file at different places.  A
+    final line end starts no extra line, and a byte-order mark at a file's start is left out.
     """
+    shared_dir(text.sparkSession)
+    scanned = text.select(F.col("_metadata.file_path").alias("path"),
+                          F.col("_metadata.file_block_start").alias("start"),
+                          F.monotonically_increasing_id().alias("place"),
+                          F.col("value").alias("line")).checkpoint()
+    splits = scanned.groupBy("path", "start").agg(F.count(F.lit(1)).alias("n"),
+                                                  F.min("place").alias("first"))
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("path", "start", (F.coalesce(F.sum("n").over(before), F.lit(0))
+                                              - F.col("first") + 1).alias("shift")).checkpoint()
     folder = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root.rstrip("/")) + "/"
-    rel = F.regexp_replace(F.col("path"), "^.*?" + _quote_regex(folder), "")
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    exploded = files.select(rel.alias("file_name"),
-                            F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    name = F.regexp_replace("path", "^.*?" + _quote_regex(folder), "")
+    return (scanned.join(checked_broadcast(offsets), ["path", "start"])
+            .select(name.alias("file_name"), (F.col("place") + F.col("shift")).alias("line_no"),
+                    "line"))
 
 
 def _quote_regex(text: str) -> str:
@@ -33,11 +45,7 @@ def _quote_regex(text: str) -> str:
 
 def read_landed_lines(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
     """Numbered lines of the files under ``root`` (or only ``paths``, given in full)."""
-    if paths is None:
-        df = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-    else:
-        if not paths:
-            return spark.createDataFrame([], "file_name string, line_no bigint, line string")
-        df = spark.read.text(paths, wholetext=True)
-    files = df.select(F.col("_metadata.file_path").alias("path"), "value")
-    return lines_of_files(files, root)
+    if paths is not None and not paths:
+        return spark.createDataFrame([], "file_name string, line_no bigint, line string")
+    text = spark.read.option("recursiveFileLookup", "true").text(paths or root, lineSep="\n")
+    return number_lines(text, root)

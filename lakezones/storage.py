@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -101,23 +102,44 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def list_files(spark: SparkSession, root: str, suffix: str = "") -> list[tuple[str, int, int]]:
     """(path, size, modification time) of every file under ``root`` (recursive).
 
-    A listing of file metadata, not of data; used to find newly landed files.
+    A listing of file metadata, not of data; used to find newly landed files.  Files in
+    hidden folders (names starting with ``_`` or ``.``) are left out.
     """
     fs = _fs(spark, root)
     if not fs.exists(_jvm_path(spark, root)):
         return []
+    top = fs.makeQualified(_jvm_path(spark, root)).toString().rstrip("/") + "/"
     it = fs.listFiles(_jvm_path(spark, root), True)
     out = []
     while it.hasNext():
         st = it.next()
         name = st.getPath().toString()
-        base = st.getPath().getName()
-        if base.startswith((".", "_")) or not name.endswith(suffix):
+        below = name.removeprefix(top).split("/")
+        if any(p.startswith((".", "_")) for p in below) or not name.endswith(suffix):
             continue
         out.append((name, int(st.getLen()), int(st.getModificationTime())))
     return sorted(out)
 
 
+def files_matching(spark: SparkSession, root: str, folders: list[str]) -> set[str]:
+    """Paths below ``root`` of the files in folders that match the patterns ``folders``."""
+    fs = _fs(spark, root)
+    top = fs.makeQualified(_jvm_path(spark, root)).toString().rstrip("/")
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", top)
+    found = set()
+    for folder in folders:
+        for status in fs.globStatus(_jvm_path(spark, f"{literal}/{folder}/*")) or []:
+            found.add(status.getPath().toString().removeprefix(top + "/"))
+    return found
+
+
+def set_aside(spark: SparkSession, root: str, folders: set[str]) -> None:
+    """Move folders of a dataset below its hidden folder ``_replaced``, which no reader lists."""
+    run = uuid.uuid4().hex
+    for folder in sorted(folders):
+        rename(spark, f"{root}/{folder}", f"{root}/_replaced/{run}/{folder}")
+
+
 class OverlapError(ValueError):
     """A write whose destination is, contains or lies inside one of its sources."""
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lakezones import storage
 from lakezones.functions.rawtext import batch_year
 from lakezones.plans.raw_ingest import bad_rows, good_rows, parse_landed_lines
-from lakezones.sources.rawfiles import lines_of_files, read_landed_lines
+from lakezones.sinks.files import replace_partitions
+from lakezones.sources.rawfiles import number_lines, read_landed_lines
 
 PARTITIONS = ["batch_year", "file_key"]
 
@@ -37,20 +37,14 @@ def _keyed(df: DataFrame) -> DataFrame:
 
 def write_loaded_lines(lines: DataFrame, silver_path: str, quarantine_path: str,
                        on_step: Callable[[str], None] | None = None) -> None:
-    """Parse landed lines; replace the silver and quarantine partitions of their files."""
-    parsed = parse_landed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_outputs(parsed, silver_path, quarantine_path, on_step)
-    finally:
-        parsed.unpersist()
-
-
-def _write_outputs(parsed: DataFrame, silver_path: str, quarantine_path: str,
-                   on_step: Callable[[str], None] | None) -> None:
+    """Parse landed lines; silver and quarantine then hold only the present content of
+    their files, also of files that have no good or no bad lines any more."""
+    parsed = parse_landed_lines(lines)
+    files = [f"batch_year=*/file_key={key}" for (key,) in
+             lines.select(_file_key("file_name")).distinct().collect()]
     for frame, path, step in ((good_rows(parsed), silver_path, "silver_written"),
                               (bad_rows(parsed), quarantine_path, "quarantine_written")):
-        (_keyed(frame).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITIONS).parquet(path))
+        replace_partitions(_keyed(frame), path, PARTITIONS, files)
         if on_step:
             on_step(step)
 
@@ -60,6 +54,15 @@ def read_loaded(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(*PARTITIONS)
 
 
+def loaded_counts(spark: SparkSession, silver_path: str, quarantine_path: str) -> DataFrame:
+    """Per landed file: its rows in silver (n_loaded) and in quarantine (n_rejected)."""
+    files = spark.read.schema("file_name string")
+    loaded = files.parquet(silver_path).select("file_name", F.lit(1).alias("_good"))
+    rejected = files.parquet(quarantine_path).select("file_name", F.lit(0).alias("_good"))
+    return loaded.union(rejected).groupBy("file_name").agg(
+        F.sum("_good").alias("n_loaded"), F.sum(1 - F.col("_good")).alias("n_rejected"))
+
+
 def stream_landed_files(spark: SparkSession, raw_root: str, silver_path: str,
                         quarantine_path: str, checkpoint: str, files_per_batch: int = 1,
                         on_step: Callable[[str], None] | None = None) -> StreamingQuery:
@@ -70,17 +73,15 @@ def stream_landed_files(spark: SparkSession, raw_root: str, silver_path: str,
     uncommitted batch, whose writes are idempotent.  Run it continuously, or
     with ``availableNow`` as here, to drain what has landed and stop.
     """
-    files = (spark.readStream.format("text").option("wholetext", "true")
-             .option("recursiveFileLookup", "true")
-             .option("maxFilesPerTrigger", str(files_per_batch))
-             .load(raw_root)
-             .select(F.col("_metadata.file_path").alias("path"), "value"))
+    text = (spark.readStream.format("text").option("lineSep", "\n")
+            .option("recursiveFileLookup", "true")
+            .option("maxFilesPerTrigger", str(files_per_batch))
+            .load(raw_root).select("value", "_metadata"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        write_loaded_lines(lines_of_files(batch, raw_root), silver_path, quarantine_path,
-                           on_step)
+        write_loaded_lines(number_lines(batch, raw_root), silver_path, quarantine_path, on_step)
 
-    return (files.writeStream.foreachBatch(load)
+    return (text.writeStream.foreachBatch(load)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from lakezones import storage
@@ -305,3 +307,29 @@ def test_grades_beyond_any_number_are_null(spark):
 
     rows = spark.createDataFrame([("99999999999",), ("05",)], "g string").select(parse_grade("g").alias("g")).collect()
     assert [r.g for r in rows] == [None, 5]
+
+
+def test_republished_year_replaces_only_that_year(spark, workdir):
+    gold = f"{workdir}/gold"
+    schema = T.StructType([T.StructField("v", T.IntegerType()), T.StructField("ORIGIN", T.StringType()),
+                           T.StructField("batch_year", T.IntegerType())])
+
+    def publish(year, rows):
+        silver = tempfile.mkdtemp(dir=workdir) + "/silver"
+        spark.createDataFrame(rows, "v int, ORIGIN string").write.parquet(silver)
+        L.publish_year(spark, silver, gold, year)
+
+    def one_origin():
+        part = read_partition(spark, gold, {"ORIGIN": "A/B"}, schema)
+        return sorted((r["batch_year"], r["v"]) for r in part.collect())
+    publish(2016, [(1, "A/B"), (2, None)])
+    publish(2017, [(3, "A/B"), (4, "C")])
+    assert one_origin() == [(2016, 1), (2017, 3)]
+    publish(2017, [(5, "C")])
+    assert one_origin() == [(2016, 1)]
+    everything = spark.read.schema(schema).parquet(gold).collect()
+    assert sorted(r["v"] for r in everything) == [1, 2, 5]
+    with pytest.raises(ValueError, match="outermost"):
+        read_partition(spark, gold, {"batch_year": "2016"}, schema)
+    with pytest.raises(FileNotFoundError):
+        read_partition(spark, gold, {"ORIGIN": "Z"}, schema, must_exist=True)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from lakezones import storage
 from lakezones.operators.current import current_flights
+from lakezones.plans import raw_ingest
 from lakezones.schema import FLIGHT_NAMES, FLIGHTS_SCHEMA
+from lakezones.sources import rawfiles
 from lakezones.streaming import flights as fstream
 from lakezones.streaming import landing
 
@@ -112,6 +114,52 @@ def test_incremental_load_is_once_per_file(spark, workdir):
     assert [tuple(r) for r in bad] == [(3, "fields")]
 
 
+def test_split_file_has_the_line_numbers_of_a_whole_one(spark, workdir):
+    lines = [f"line {i} " + "x" * (i % 50) for i in range(3000)]
+    lines[7] = ""
+    _write(f"{workdir}/raw/ds/2018/long.csv", "\n".join(lines) + "\n")
+    _write(f"{workdir}/raw/ds/2018/other.csv", "only\r\n\nlast")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        text = spark.read.option("recursiveFileLookup", "true").text(f"{workdir}/raw")
+        assert text.select("_metadata.file_block_start").distinct().count() > 5
+        got = sorted(map(tuple, rawfiles.read_landed_lines(spark, f"{workdir}/raw").collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = [("ds/2018/long.csv", i + 1, t) for i, t in enumerate(lines)]
+    assert got == want + [("ds/2018/other.csv", 1, "only\r"), ("ds/2018/other.csv", 2, ""),
+                          ("ds/2018/other.csv", 3, "last")]
+
+
+def _lines(spark, *rows):
+    return spark.createDataFrame(list(rows), "file_name string, line_no bigint, line string")
+
+
+GOOD_LINE = "2018-01-02,AA,1,ABR,JFK,100,101.0,1.0,,,,,200,,,0.0,,0.0,60.0,,,300.0,,,,,,"
+
+
+def test_corrected_file_replaces_its_earlier_rows(spark, workdir):
+    silver, quar = f"{workdir}/silver", f"{workdir}/q"
+    landing.write_loaded_lines(_lines(spark, ("d/2018/a.csv", 1, "broken"), ("d/2018/b.csv", 1, "bad"),
+                                      ("d/2018/c.csv", 1, GOOD_LINE)), silver, quar)
+    landing.write_loaded_lines(_lines(spark, ("d/2018/a.csv", 1, GOOD_LINE),
+                                      ("d/2018/c.csv", 1, "spoilt")), silver, quar)
+    got = sorted(map(tuple, landing.loaded_counts(spark, silver, quar).collect()))
+    assert got == [("d/2018/a.csv", 1, 0), ("d/2018/b.csv", 0, 1), ("d/2018/c.csv", 0, 1)]
+
+
+def test_loading_one_year_keeps_the_others(spark, workdir):
+    paths = [f"{workdir}/{n}" for n in ("silver", "q", "counts")]
+    raw_ingest.load_landed_lines(_lines(spark, ("d/2016/a.csv", 1, GOOD_LINE),
+                                        ("d/2017/b.csv", 1, "bad")), *paths)
+    raw_ingest.load_landed_lines(_lines(spark, ("d/2017/b.csv", 1, GOOD_LINE)), *paths)
+    silver, counts = spark.read.parquet(paths[0]), spark.read.parquet(paths[2])
+    bad = spark.read.schema(raw_ingest.QUARANTINE_SCHEMA).parquet(paths[1])
+    assert silver.count() == 2 and bad.count() == 0
+    assert sorted(r["file_name"] for r in counts.collect()) == ["d/2016/a.csv", "d/2017/b.csv"]
+
+
 def test_watermark_instants_keep_wall_clock(spark):
     from lakezones.functions.times import as_instant, as_wall_clock
     ts = dt.datetime(2018, 3, 11, 2, 30, 0, 123456)
