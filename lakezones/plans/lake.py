@@ -335,6 +335,15 @@ def rewrite_without_repeats(spark: SparkSession, source: str, destination: str)
     return StageResult("dedup", rows, started, _now(), df.schema)
 
 
+def drop_repeats(spark: SparkSession, silver_path: str, staging: str, replaced: str) -> StageResult:
+    """Replace a silver dataset by its distinct rows; the version with repeats is kept
+    at ``replaced``."""
+    result = rewrite_without_repeats(spark, silver_path, staging)
+    storage.rename(spark, silver_path, replaced)
+    storage.rename(spark, staging, silver_path)
+    return result
+
+
 def merge_latest(spark: SparkSession, updates: DataFrame, silver_root: str, staging: str,
                  year_col: str = "flight_year") -> StageResult:
     """Merge delay reports into silver partitioned by flight year, keeping per natural key

@@ -45,14 +45,15 @@ def delay_examples(flights: DataFrame) -> DataFrame:
 
 
 def delay_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORIES]
+    idx = StringIndexer(inputCols=CATEGORIES, outputCols=[f"{c}_i" for c in CATEGORIES],
+                        handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORIES],
                         outputCols=[f"{c}_v" for c in CATEGORIES], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORIES] + NUMBERS,
                           outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                             regParam=0.001, elasticNetParam=0.0)
-    return Pipeline(stages=idx + [ohe, vec, lr])
+    return Pipeline(stages=[idx, ohe, vec, lr])
 
 
 def fit_delay_model(spark: SparkSession, train: DataFrame,
@@ -104,7 +105,8 @@ def train_and_score(spark: SparkSession, flights: DataFrame, model_path: str | N
                     train_years=(2016, 2017), score_year: int = 2018) -> DataFrame:
     """Train on ``train_years``, score ``score_year``; save the model and its metrics
     (area under ROC on both sets) under ``model_path`` when given."""
-    examples = delay_examples(flights)
+    shared_dir(spark)
+    examples = delay_examples(flights).checkpoint()
     train = examples.where(F.year("FL_DATE").isin(*train_years))
     test = examples.where(F.year("FL_DATE") == score_year)
     model = fit_delay_model(spark, train, None if model_path is None else f"{model_path}/model")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -14,11 +15,12 @@ from pyspark.sql.utils import AnalysisException
 from lakezones import storage
 from lakezones.operators import profile
 from lakezones.operators.current import current_flights
-from lakezones.plans import flight_stats, lake as L
+from lakezones.plans import flight_stats, lake as L, models, quality
 from lakezones.session import redacted, s3a_options
 from lakezones.sinks.files import write_csv, write_parquet, write_partitioned
 from lakezones.sources.csv import FAITHFUL_CSV, FAITHFUL_CSV_READ, read_csv
 from lakezones.sources.parquet import partitioned_schema, read_partition
+from lakezones.sources.tables import read_table
 from lakezones.storage import Lake, OverlapError
 from tests.conftest import tables
 
@@ -309,6 +311,29 @@ def test_grades_beyond_any_number_are_null(spark):
     assert [r.g for r in rows] == [None, 5]
 
 
+def test_drop_repeats_cleans_silver_in_place(spark, workdir):
+    silver, old = f"{workdir}/silver", f"{workdir}/old"
+    spark.createDataFrame([(1, None), (1, None), (2, "x")], "a int, b string").write.parquet(silver)
+    assert L.drop_repeats(spark, silver, f"{workdir}/staging", old).rows_written == 2
+    assert sorted(r["a"] for r in spark.read.parquet(silver).collect()) == [1, 2]
+    assert spark.read.parquet(old).count() == 3
+
+
+def test_quarantine_counts_rows_per_rule(spark, workdir):
+    paths = [f"{workdir}/{n}" for n in ("silver", "quarantine", "counts")]
+    bad = quality.flights_quarantine(spark, tables("sf0.001"), *paths)
+    want = {r["rule"]: r["n_failed"] for r in quality.flights_rule_checks(spark, tables("sf0.001")).collect()}
+    assert {r["rule"]: r["n_rows"] for r in spark.read.parquet(paths[2]).collect()} == want
+    assert spark.read.parquet(paths[0]).count() + bad.count() == read_table(
+        spark, tables("sf0.001"), "flights").count()
+
+
+def test_delay_model_saves_its_metrics(spark, workdir):
+    scored = models.delay_classifier(spark, tables("sf0.001"), f"{workdir}/model")
+    metrics = json.loads(spark.read.text(f"{workdir}/model/metrics").first()[0])
+    assert scored.count() > 0 and 0.5 < metrics["train_auc"] <= 1 and 0 <= metrics["test_auc"] <= 1
+
+
 def test_republished_year_replaces_only_that_year(spark, workdir):
     gold = f"{workdir}/gold"
     schema = T.StructType([T.StructField("v", T.IntegerType()), T.StructField("ORIGIN", T.StringType()),

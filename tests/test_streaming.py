@@ -69,6 +69,27 @@ def test_stream_dedup_passes_each_report_once(spark, workdir):
     assert got == want
 
 
+def test_stream_dedup_keeps_reports_that_come_weeks_late(spark, workdir):
+    late = _report(1, 7, "ABR", 1)
+    unloaded = tuple(None if n == "LOADED_AT" else v for n, v in zip(FLIGHT_NAMES, late))
+    waves = [[_report(28, 1, "ABR", 1), unloaded], [late, late], [late, unloaded]]
+    for i, wave in enumerate(waves):
+        _land(spark, f"{workdir}/landing", i, wave)
+        fstream.start_dedup(fstream.read_report_stream(spark, f"{workdir}/landing"),
+                            f"{workdir}/out", f"{workdir}/ckpt").awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(f"{workdir}/out").select(*FLIGHT_NAMES).collect()),
+                 key=str)
+    assert got == sorted([waves[0][0], late, unloaded], key=str)
+
+
+def test_windowed_delays_show_hours_still_open(spark, workdir):
+    table = f"{workdir}/hourly"
+    _drive(spark, workdir, lambda r: fstream.start_windowed_delays(r, table, f"{workdir}/ckpt"))
+    got = {r["window_start"]: (r["n_reports"], r["n_delayed"])
+           for r in fstream.read_windowed_delays(spark, table).collect()}
+    assert got == {dt.datetime(2018, 1, 1, 9): (4, 1), dt.datetime(2018, 1, 2, 9): (2, 0)}
+
+
 def test_stream_upsert_keeps_latest_report(spark, workdir):
     silver = f"{workdir}/silver"
     _drive(spark, workdir, lambda r: fstream.start_upsert(spark, r, silver, f"{workdir}/merge",
