@@ -352,27 +352,34 @@ def merge_latest(spark: SparkSession, updates: DataFrame, silver_root: str, stag
     Only the years the updates touch are read (partition pruning), merged in a
     staging folder, then swapped into silver by dynamic partition overwrite, so
     untouched years are never rewritten.  Merging is idempotent and independent
-    of the order batches arrive in.
+    of the order batches arrive in.  A swap that was stopped part way is finished from
+    the staged copy by the next merge with the same ``staging``, before it reads silver.
     """
     started = _now()
     guard_overlap(spark, [staging], silver_root)
-    upd = updates.select(*FLIGHT_NAMES).withColumn(year_col, F.year("FL_DATE"))
-    years = [r[0] for r in upd.select(year_col).distinct().collect()]
-    parts = [upd]
+    schema = partitioned_schema(FLIGHTS_SCHEMA, [year_col], {year_col: T.IntegerType()})
+    state = f"{staging}/_state"
+
+    def swap_in() -> int:
+        rows = write_partitioned(read_partitioned(spark, staging, schema), silver_root, [year_col],
+                                 dynamic=True)
+        storage.write_text(spark, state, "merged")
+        return rows
+
+    if storage.read_text(spark, state) == "staged":
+        swap_in()
+    merged = updates.select(*FLIGHT_NAMES).withColumn(year_col, F.year("FL_DATE"))
+    years = [r[0] for r in merged.select(year_col).distinct().collect()]
     if storage.exists(spark, silver_root):
-        existing = read_partitioned(spark, silver_root,
-                                    partitioned_schema(FLIGHTS_SCHEMA, [year_col],
-                                                       {year_col: T.IntegerType()}))
-        parts.append(existing.where(F.col(year_col).isin(years)))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
+        existing = read_partitioned(spark, silver_root, schema)
+        touched = F.col(year_col).isin([y for y in years if y is not None])
+        if None in years:
+            touched |= F.col(year_col).isNull()
+        merged = merged.unionByName(existing.where(touched))
     current = current_flights(merged).withColumn(year_col, F.year("FL_DATE"))
     write_partitioned(current, staging, [year_col], dynamic=False)
-    staged = read_partitioned(spark, staging, partitioned_schema(
-        FLIGHTS_SCHEMA, [year_col], {year_col: T.IntegerType()}))
-    rows = write_partitioned(staged, silver_root, [year_col], dynamic=True)
-    return StageResult("merge", rows, started, _now(), FLIGHTS_SCHEMA)
+    storage.write_text(spark, state, "staged")
+    return StageResult("merge", swap_in(), started, _now(), FLIGHTS_SCHEMA)
 
 
 def publish_year(spark: SparkSession, silver_path: str, gold_root: str, year: int,

@@ -172,9 +172,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """Per yearly batch and column: the narrowest type fitting every non-empty value of
     the batch's comma-header files, and whether that type differs between batches.
 
-    One grouped aggregate per batch computes, for every column at once, whether all
-    of its values fit int, bigint, double and date; the drift flag is a window over
-    the small per-batch result.
+    One aggregate over (batch, column, value) rows finds whether all values fit int, bigint,
+    double and date; the drift flag is a window over its small result.
     """
     t = _tagged(lines)
     first_nonblank = F.min(F.when(F.col("_text") != "", F.struct("line_no", "_hdelim")))
@@ -185,28 +184,23 @@ def schema_drift(lines: DataFrame) -> DataFrame:
             .withColumn("_fields", split_fields(F.col("_text"), F.lit(",")))
             .where(F.size("_fields") == N_FIELDS)
             .withColumn("batch_year", batch_year("file_name")))
-    aggs = []
-    for i, name in enumerate(FIELD_NAMES):
-        v = F.get(F.col("_fields"), i)
-        present = v != ""
-        fits = {
-            "int": v.rlike(INTEGER_TEXT) & v.try_cast("int").isNotNull(),
-            "bigint": v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull(),
-            "double": v.rlike(DECIMAL_TEXT),
-            "date": v.rlike(ISO_DATE_TEXT) & F.try_to_date(v, "yyyy-MM-dd").isNotNull(),
-        }
-        aggs.append(count_if(present).alias(f"{i}_n"))
-        for k, cond in fits.items():
-            aggs.append(F.bool_and(F.when(present, F.coalesce(cond, F.lit(False))))
-                        .alias(f"{i}_{k}"))
-    wide = data.groupBy("batch_year").agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(name).alias("column_name"),
-                 _narrowest({k: F.coalesce(F.col(f"{i}_{k}"), F.lit(False))
-                             for k in ("int", "bigint", "double", "date")},
-                            F.col(f"{i}_n")).alias("data_type"))
-        for i, name in enumerate(FIELD_NAMES)])
-    per_batch = wide.select("batch_year", F.inline(rows))
+    values = data.select("batch_year", F.posexplode(F.slice("_fields", 1, len(FIELD_NAMES)))
+                         .alias("_pos", "_v"))
+    v = F.col("_v")
+    fits = {
+        "int": v.rlike(INTEGER_TEXT) & v.try_cast("int").isNotNull(),
+        "bigint": v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull(),
+        "double": v.rlike(DECIMAL_TEXT),
+        "date": v.rlike(ISO_DATE_TEXT) & F.try_to_date(v, "yyyy-MM-dd").isNotNull(),
+    }
+    flags = (values.groupBy("batch_year", "_pos").agg(
+        count_if(v != "").alias("_n"),
+        *[F.bool_and(F.when(v != "", F.coalesce(fit, F.lit(False)))).alias(f"_{kind}")
+          for kind, fit in fits.items()]))
+    names = F.array(*[F.lit(name) for name in FIELD_NAMES])
+    per_batch = flags.select("batch_year", F.get(names, F.col("_pos")).alias("column_name"),
+                             _narrowest({kind: F.col(f"_{kind}") for kind in fits}, F.col("_n"))
+                             .alias("data_type"))
     n_types = F.size(F.collect_set("data_type").over(Window.partitionBy("column_name")))
     return per_batch.withColumn("drifted", n_types > 1)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakezones import storage
 from lakezones.operators.current import current_flights
-from lakezones.plans import raw_ingest
+from lakezones.plans import lake, raw_ingest
 from lakezones.schema import FLIGHT_NAMES, FLIGHTS_SCHEMA
 from lakezones.sources import rawfiles
 from lakezones.streaming import flights as fstream
@@ -101,6 +101,26 @@ def test_stream_upsert_keeps_latest_report(spark, workdir):
     assert len(resent) == 1 and resent[0][FLIGHT_NAMES.index("ARR_DELAY")] == 40.0
 
 
+def test_merge_stopped_in_its_swap_loses_nothing(spark, workdir, monkeypatch):
+    silver, staging = f"{workdir}/silver", f"{workdir}/merge"
+    first, second = (spark.createDataFrame(w, FLIGHTS_SCHEMA) for w in WAVES[:2])
+    lake.merge_latest(spark, first, silver, f"{staging}/0")
+    write = lake.write_partitioned
+
+    def stop_in_swap(df, path, keys, dynamic=False):
+        if dynamic:  # the old year is gone and the new one not yet in place
+            storage.rename(spark, f"{silver}/flight_year=2018", f"{workdir}/gone")
+            raise _Stop
+        return write(df, path, keys, dynamic=dynamic)
+    monkeypatch.setattr(lake, "write_partitioned", stop_in_swap)
+    with pytest.raises(_Stop):
+        lake.merge_latest(spark, second, silver, f"{staging}/1")
+    monkeypatch.undo()
+    lake.merge_latest(spark, second, silver, f"{staging}/1")
+    got = sorted(map(tuple, spark.read.parquet(silver).select(*FLIGHT_NAMES).collect()), key=str)
+    assert got == sorted(map(tuple, current_flights(first.union(second)).collect()), key=str)
+
+
 def _write(path, text):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:
