@@ -70,19 +70,23 @@ def budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple, fl
     """
     spark = leaves.sparkSession
     full = leaves.withColumn("available", F.col("size") * F.lit(float(max_epochs)))
-    wanted = F.lit(total).cast("double") if total is not None else F.sum("size").cast("double")
-    given = full.agg(F.least(wanted, F.sum("available")).alias("given"))
+    everyone = Window.partitionBy()
+    wanted = F.lit(total) if total is not None else F.sum("size").over(everyone)
+    given = None
     for depth in range(1, len(levels) + 1):
         path, parents = list(levels[:depth]), list(levels[: depth - 1])
         named = [(*key, float(weight)) for key, weight in weights.items() if len(key) == depth]
-        nodes = full.groupBy(*path).agg(F.sum("available").alias("available")).where("available > 0")
+        nodes = full.groupBy(*path).agg(*[F.sum(c).alias(c) for c in ("size", "available")]).where("available > 0")
+        if given is None:
+            nodes = nodes.withColumn("given", F.least(wanted.cast("double"), F.sum("available").over(everyone)))
+        else:
+            nodes = nodes.join(given, parents)
         if named:
             table = spark.createDataFrame(named, ", ".join(f"`{c}` string" for c in path) + ", weight double")
             nodes = nodes.join(F.broadcast(table), path, "left")
         else:
             nodes = nodes.withColumn("weight", F.lit(None).cast("double"))
         nodes = nodes.withColumn("weight", F.coalesce("weight", F.lit(1.0))).withColumn("node", F.col(path[-1]))
-        nodes = nodes.join(given, parents) if parents else nodes.crossJoin(F.broadcast(given))
         given = _share(nodes.where("weight > 0"), parents).select(*path, F.col("budget").alias("given"))
     return leaves.join(given, list(levels)).withColumnRenamed("given", "budget")
 
