@@ -1,9 +1,9 @@
 """Column profiles computed in one aggregation each.
 
-Each profile is a single ``agg`` over the whole input (a partial aggregate per
-task, one small exchange, a final aggregate), whose one wide row is then
-unpivoted into one row per column.  The distinct and top-value profiles group
-by (column, value) instead, combining per task before the shuffle.
+The null, text and approximate profiles are a single ``agg`` over the whole input (a
+partial aggregate per task, one small exchange, a final aggregate), whose one wide row is
+then unpivoted into one row per column.  Numeric statistics group by column, and the
+distinct and top-value profiles by (column, value), combining per task before the shuffle.
 """
 
 from __future__ import annotations
@@ -40,16 +40,19 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
     """n, mean, sample stddev, min and max of numeric columns, one row per column.
 
     Nulls are skipped; stddev is null below two values; with no values n is 0 and
-    the rest null.  NaN propagates to mean, stddev and max.
+    the rest null.  NaN propagates to mean, stddev and max.  Values are unpivoted and
+    grouped by column: five aggregates serve any number of columns, where several for each
+    would outgrow Spark's compiled aggregation.
     """
     cols = columns if columns is not None else numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [F.count(c).alias(f"{i}_n"), F.avg(x).alias(f"{i}_mean"),
-                 F.stddev_samp(x).alias(f"{i}_stddev"), F.min(x).alias(f"{i}_min"),
-                 F.max(x).alias(f"{i}_max")]
-    return _unpivot(df.agg(*aggs), cols, ["n", "mean", "stddev", "min", "max"])
+    values = df.select(F.posexplode(
+        F.array(*[F.col(c).cast("double") for c in cols]).cast("array<double>")).alias("i", "x"))
+    stats = values.groupBy("i").agg(
+        F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev"),
+        F.min("x").alias("min"), F.max("x").alias("max"))
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "i int, column_name string")
+    return names.join(F.broadcast(stats), "i", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).alias("n"), "mean", "stddev", "min", "max")
 
 
 def describe_numeric_by(df: DataFrame, key: Column, key_name: str,

@@ -155,6 +155,17 @@ def test_overlap_guard_refuses_all_spellings(spark, workdir):
     assert not storage.exists(spark, f"{src}/inner")
 
 
+def test_repeated_loads_replace_what_was_there(spark, workdir):
+    raw, silver, gold = (f"{workdir}/{zone}" for zone in ("raw", "silver", "gold"))
+    write_csv(spark.range(5).selectExpr("id v", "'a' K"), raw, header=True)
+    write_partitioned(_keys(spark), gold, ["K"])
+    for _ in range(2):
+        assert L.raw_to_silver(spark, raw, silver).rows_written == 5
+        assert L.silver_to_gold(spark, silver, gold, "K").rows_written == 5
+    assert spark.read.parquet(silver).count() == spark.read.parquet(gold).count() == 5
+    assert [d for d in os.listdir(gold) if d.startswith("K=")] == ["K=a"]
+
+
 def test_refresh_restart_gives_one_complete_gold(spark, workdir):
     d = tables("sf0.001")
     lake = Lake(f"{workdir}/lake")
@@ -206,6 +217,10 @@ def test_describe_edge_cases(spark):
     empty = spark.createDataFrame([], "n int")
     e = profile.describe_numeric(empty).collect()[0]
     assert e["n"] == 0 and e["mean"] is None and e["stddev"] is None
+    wide = spark.range(3).select(*[F.col("id").alias(f"c{i}") for i in range(40)])
+    described = profile.describe_numeric(wide)
+    assert {(r["n"], r["mean"]) for r in described.collect()} == {(3, 1.0)} and described.count() == 40
+    assert profile.describe_numeric(wide, []).count() == 0
 
 
 def test_current_flights_plan_has_no_window_or_python(spark):
