@@ -1,11 +1,9 @@
-"""Near-duplicate vectors by NN-descent.
-
-Each vector keeps a list of its nearest neighbours.  The lists start from random hyperplane
-blocks and improve round by round: the neighbours of one vector are compared with each other,
-since neighbours of neighbours are likely neighbours.  After each round a sample of vectors is
-searched exhaustively, and rounds go on until the lists hold enough of the sample's links.
-A list that is full of links may have lost some, so lists then grow to the whole group of
-linked vectors, which is compared block by block in double precision.
+"""Near-duplicate vectors, found exactly.
+
+The vectors of a label are split into cells around pivots, each vector at home with its nearest
+pivot.  A vector also visits every cell that may hold a link of its own: by the triangle inequality
+these are the cells whose border is no farther than two linked vectors can be apart.  So each
+vector meets all its links at home, and vectors that lie in separate clusters never meet.
 """
 
 from __future__ import annotations
@@ -14,121 +12,187 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones.llm.components import connected_components
 from lakezones.llm.scratch import Scratch
-from lakezones.llm.vectors import comparable, in_blocks, matrix
+from lakezones.llm.vectors import comparable, matrix
 from lakezones.sources.tables import read_table
 
 MIN_COSINE = 0.98
-LIST_SIZE = 8
-PLANES = 4
-"""Random partitions that the lists start from."""
+CELL_ROWS = 32_768
+"""Vectors of a cell on average, and at most those that one task holds at home."""
 
-BLOCK_ROWS = 512
-AUDITED = 1000
-"""Vectors searched exhaustively after each round, picked by hash."""
+BLOCK_ROWS = 1024
+"""Rows and columns of one matrix product."""
 
-MIN_RECALL = 0.995
-MAX_ROUNDS = 6
 SEED = 5
+ROUNDING = 1e-7
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
     rows = matrix(vectors)
-    rows /= np.abs(rows).max(axis=1)[:, None]  # keeps squares of tiny and huge components in range
+    rows /= np.abs(rows).max(axis=1, initial=0)[:, None]  # keeps squares of tiny and huge components in range
     return rows / np.linalg.norm(rows, axis=1)[:, None]
 
 
-def _codes(bits: int):
-    """Each vector's side of ``bits`` random planes, for several sets of planes."""
-    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cells(pivots, min_cosine: float):
+    """Each vector's home cell and all cells that it goes to, its home included."""
+    reach = np.sqrt(max(0.0, 2 - 2 * min_cosine))
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        around = {}
+        for key, vectors in pivots.value:
+            centres = _unit(vectors)
+            apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
+            around[key] = centres, reach * apart + ROUNDING
         for batch in batches:
-            vectors = _unit(batch.column(3)) if batch.num_rows else np.zeros((0, 1))
-            planes = np.random.default_rng(SEED).normal(size=(vectors.shape[1], PLANES, max(bits, 1)))
-            sides = np.einsum("nd,dpb->npb", vectors, planes) > 0
-            codes = (sides[:, :, :bits] << np.arange(bits)).sum(axis=2) * PLANES + np.arange(PLANES)
-            places = pa.array(np.repeat(np.arange(batch.num_rows), PLANES))
+            keys = list(zip(batch.column("label").to_pylist(), batch.column("length").to_pylist(), strict=True))
+            home, visited = np.zeros(len(keys), dtype=np.int32), [[0]] * len(keys)
+            places: dict[tuple, list[int]] = {}
+            for i, key in enumerate(keys):
+                if key in around:
+                    places.setdefault(key, []).append(i)
+            for key, rows in places.items():
+                centres, border = around[key]
+                cosines = _unit(batch.column("vector").take(pa.array(rows))) @ centres.T
+                nearest = cosines.argmax(axis=1)
+                home[rows] = nearest
+                near = cosines.max(axis=1)[:, None] - cosines <= border[nearest]
+                for i, goes in zip(rows, near, strict=True):
+                    visited[i] = np.flatnonzero(goes)
             yield pa.RecordBatch.from_arrays(
-                [*(c.take(places) for c in batch.columns), pa.array(codes.ravel().astype(np.int64))],
-                names=[*batch.schema.names, "code"])
-    return codes
-
-
-def _compare_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare all vectors of each list and give every one its nearest in the list."""
-    for batch in batches:
-        for group in batch.column(0):
-            nodes, vectors = group.values.field(0).to_numpy(), _unit(group.values.field(1))
-            cosines = vectors @ vectors.T
-            np.fill_diagonal(cosines, -2)
-            keep = min(LIST_SIZE, len(nodes) - 1)
-            if keep < 1:
-                continue
-            best = np.argpartition(-cosines, keep - 1, axis=1)[:, :keep]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(nodes, keep)), pa.array(nodes[best].ravel()),
-                pa.array(np.take_along_axis(cosines, best, axis=1).ravel())], names=["a", "b", "cosine"])
-
-
-def _nearest(edges: DataFrame, size: int) -> DataFrame:
-    order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return (edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size).drop("rank"))
-
-
-def _search_sample(sample, min_cosine: float):
-    """Links between the sampled vectors and all."""
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = {key: (nodes, _unit(vectors)) for key, nodes, vectors in sample.value}
-        for batch in batches:
-            keys = list(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True))
-            nodes = batch.column(0).to_numpy()
-            for key in set(keys) & set(groups):
-                rows = np.flatnonzero([k == key for k in keys])
-                cosines = groups[key][1] @ _unit(batch.column(3).take(pa.array(rows))).T
-                i, j = np.nonzero(cosines >= min_cosine)
-                a, b = groups[key][0][i], nodes[rows[j]]
-                yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
-    return search
-
-
-def _audit(nodes: DataFrame, min_cosine: float) -> DataFrame:
-    """All links of a bounded sample of vectors."""
-    count = nodes.count()
-    share = max(1, count // AUDITED)
-    picked = (nodes.where(F.pmod(F.xxhash64("node", F.lit(SEED)), F.lit(share)) == 0).limit(2 * AUDITED)
-              .groupBy("label", "length").agg(F.collect_list("node").alias("nodes"), F.collect_list("vector").alias("v")))
-    sample = [((r.label, r.length), np.array(r.nodes, dtype=np.int64), pa.array(r.v, pa.list_(pa.float64())))
-              for r in picked.collect()]
-    shared = nodes.sparkSession.sparkContext.broadcast(sample)
-    return nodes.mapInArrow(_search_sample(shared, min_cosine), "a long, b long")
-
-
-def _count_links(min_cosine: float):
-    """For each pair of blocks of one group, each left vector's linked vectors, copies included."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                [*batch.columns, pa.array(home), pa.array(visited, pa.list_(pa.int32()))],
+                names=[*batch.schema.names, "home", "cells"])
+    return cells
+
+
+class _Home:
+    """The vectors at home in one part of a cell, with the links found so far."""
+
+    def __init__(self, nodes: np.ndarray, vectors: np.ndarray, copies: np.ndarray, min_cosine: float) -> None:
+        self.nodes, self.vectors, self.min_cosine = nodes, vectors, min_cosine
+        self.single = vectors.astype(np.float32)
+        # below this a product in single precision is surely no link
+        self.least = min_cosine - (vectors.shape[1] + 8) * 2.0**-23
+        self.links = np.zeros(len(nodes), dtype=np.int64)
+        self.group = np.arange(len(nodes))
+        self.first = self.meet(vectors, copies, at_home=True)
+
+    def meet(self, vectors: np.ndarray, copies: np.ndarray, at_home: bool = False) -> np.ndarray:
+        """Count the links with ``vectors``; for each of these one vector at home that it links to, or -1."""
+        first = np.full(len(vectors), -1)
+        single = vectors.astype(np.float32)
+        for i in range(0, len(self.nodes), BLOCK_ROWS):
+            for j in range(0, len(vectors), BLOCK_ROWS):
+                near = self.single[i : i + BLOCK_ROWS] @ single[j : j + BLOCK_ROWS].T >= self.least
+                if at_home and i == j:
+                    np.fill_diagonal(near, False)
+                if not near.any():
+                    continue
+                rows, columns = i + np.flatnonzero(near.any(axis=1)), j + np.flatnonzero(near.any(axis=0))
+                linked = self.vectors[rows] @ vectors[columns].T >= self.min_cosine
+                if at_home:
+                    linked &= rows[:, None] != columns
+                self.links[rows] += (linked @ copies[columns].astype(np.float64)).astype(np.int64)
+                some = linked.any(axis=0)
+                linked, columns = linked[:, some], columns[some]
+                first[columns] = np.where(first[columns] < 0, rows[linked.argmax(axis=0)], first[columns])
+                self._join(linked, rows, first[columns])
+        return first
+
+    def _join(self, linked: np.ndarray, rows: np.ndarray, first: np.ndarray) -> None:
+        """Put all vectors at home that link to the same vector into one group."""
+        while True:
+            left, right = np.nonzero(linked & (self.group[rows][:, None] != self.group[first]))
+            if not len(left):
+                return
+            a, b = self.group[rows[left]], self.group[first[right]]
+            parent = np.arange(len(self.group))
+            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+            while (parent[parent] != parent).any():
+                parent = parent[parent]
+            self.group = parent[self.group]
+
+
+def _find_links(min_cosine: float):
+    """(node, links, other): links of each vector at home, and pairs that connect all linked vectors.
+
+    The rows of a part of a cell follow each other, those at home first.
+    """
+    names = ["node", "links", "other"]
+
+    def pairs(home: _Home, nodes: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+        some = first >= 0
+        return pa.RecordBatch.from_arrays(
+            [pa.array(nodes[some]), pa.nulls(int(some.sum()), pa.int64()), pa.array(home.nodes[first[some]])], names=names)
+
+    def finish(home: _Home) -> Iterator[pa.RecordBatch]:
+        yield pairs(home, home.nodes, home.first)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(home.nodes), pa.array(home.links), pa.array(home.nodes[home.group])], names=names)
+
+    def settle(arrived: list[tuple[np.ndarray, ...]]) -> _Home:
+        return _Home(*(np.concatenate(x) for x in zip(*arrived, strict=True)), min_cosine)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, arrived, home = None, [], None
         for batch in batches:
-            for left, right in zip(batch.column(0), batch.column(1), strict=True):
-                nodes, others = left.values.field(0).to_numpy(), right.values.field(0).to_numpy()
-                linked = _unit(left.values.field(1)) @ _unit(right.values.field(1)).T >= min_cosine
-                linked &= nodes[:, None] != others
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes), pa.array(linked @ right.values.field(2).to_numpy())], names=["node", "links"])
-    return count
+            parts, own = batch.column("part").to_numpy(), batch.column("own").to_numpy(zero_copy_only=False)
+            cuts = (np.flatnonzero((parts[1:] != parts[:-1]) | (own[1:] != own[:-1])) + 1).tolist()
+            for start, end in zip([0, *cuts], [*cuts, len(parts)], strict=True):
+                if start == end:
+                    continue
+                rows = batch.slice(start, end - start)
+                nodes, vectors, copies = rows.column("node").to_numpy(), _unit(rows.column("vector")), rows.column("copies")
+                if parts[start] != part or not own[start]:
+                    if arrived:
+                        home, arrived = settle(arrived), []
+                    if home and parts[start] != part:
+                        yield from finish(home)
+                        home = None
+                    part = parts[start]
+                if own[start]:
+                    arrived.append((nodes, vectors, copies.to_numpy()))
+                elif home:
+                    yield pairs(home, nodes, home.meet(vectors, copies.to_numpy()))
+        if arrived:
+            home = settle(arrived)
+        if home:
+            yield from finish(home)
+    return find
+
+
+def _meetings(nodes: DataFrame, scratch: Scratch, min_cosine: float, cell_rows: int) -> DataFrame:
+    """Every vector once for each part of each cell it goes to; ``own`` marks the one where it is at home."""
+    picked = nodes.where(F.pmod(F.xxhash64("node", F.lit(SEED)), F.lit(cell_rows)) == 0).groupBy(
+        "label", "length").agg(F.collect_list("vector").alias("vectors"))
+    pivots = [((r.label, r.length), pa.array(r.vectors, pa.list_(pa.float64()))) for r in picked.collect()]
+    shared = nodes.sparkSession.sparkContext.broadcast(pivots)
+    schema = nodes.selectExpr("*", "CAST(NULL AS int) AS home", "CAST(NULL AS array<int>) AS cells").schema
+    placed = scratch.table(nodes.mapInArrow(_cells(shared, min_cosine), schema))
+    # a crowded cell has several parts, each with its share of the vectors at home and all others as visitors
+    sizes = placed.groupBy("label", "length", F.col("home").alias("cell")).agg(
+        F.ceil(F.count("*") / cell_rows).alias("parts"))
+    sent = placed.withColumn("cell", F.explode("cells")).join(sizes, ["label", "length", "cell"])
+    sent = sent.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    own = (F.col("cell") == F.col("home")) & (F.pmod(F.xxhash64("node", F.lit(SEED + 1)), "parts") == F.col("share"))
+    return sent.select(F.xxhash64("label", "length", "cell", "share").alias("part"), own.alias("own"),
+                       "node", "vector", "copies")
 
 
 def linked_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
-                   label_column: str = "label", min_cosine: float = MIN_COSINE) -> DataFrame:
+                   label_column: str = "label", min_cosine: float = MIN_COSINE,
+                   cell_rows: int = CELL_ROWS) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each row of ``vectors``.
 
     Rows link if their labels are equal and not null and their vectors' cosine is at least
     ``min_cosine``.  component_id is the smallest id reachable by links, and ``kept`` marks it.
     Vectors that are null, zero or hold null or non-finite components link with nothing, and only
     vectors of equal length are compared.  Rows of equal label and vector are one node with its
-    copies, which link with each other.  Other columns are ignored.
+    copies, which link with each other.  Other columns are ignored.  ``cell_rows`` changes only
+    how the work is split.
     """
     vector, label = F.col(vector_column), F.col(label_column)
     node = F.when(comparable(vector) & label.isNotNull(), F.xxhash64(label, vector))
@@ -139,35 +203,13 @@ def linked_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column:
             F.first("label").alias("label"), F.first("vector").alias("vector"), F.count("*").alias("copies"),
             F.min("vec_id").alias("least")).select(
             "node", "label", F.size("vector").alias("length"), "vector", "copies", "least"))
-        plain = nodes.select("node", "label", "length", "vector")
-        bits = max(0, (plain.groupBy("label").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
-                       // BLOCK_ROWS).bit_length())
-        coded = plain.mapInArrow(_codes(bits), "node long, label string, length int, vector array<float>, code long")
-        start = in_blocks(coded, ["label", "length", "code"], ["node", "vector"], "list", BLOCK_ROWS)
-        edges = scratch.table(_nearest(
-            start.select("list").mapInArrow(_compare_lists, "a long, b long, cosine double"), LIST_SIZE))
-        wanted = scratch.table(_audit(plain, min_cosine))
-        total = wanted.count()
-        for _ in range(MAX_ROUNDS):
-            both = _nearest(edges.union(edges.select("b", "a", "cosine")), 2 * LIST_SIZE)
-            lists = both.select("a", "b").union(nodes.select("node", "node")).join(
-                nodes.select(F.col("node").alias("b"), "vector"), "b")
-            lists = lists.groupBy("a").agg(F.collect_list(F.struct("b", "vector")).alias("list"))
-            met = lists.select("list").mapInArrow(_compare_lists, "a long, b long, cosine double")
-            edges = scratch.table(_nearest(edges.union(met), LIST_SIZE))
-            links = edges.where(F.col("cosine") >= min_cosine).select("a", "b")
-            groups = scratch.table(connected_components(scratch, links))
-            ends = [groups.select(F.col("node").alias(x), F.col("component").alias(f"{x}_group")) for x in "ab"]
-            if wanted.join(ends[0], "a").join(ends[1], "b").where("a_group = b_group").count() >= MIN_RECALL * total:
-                break
-
-        grouped = groups.join(nodes, "node")
-        blocks = scratch.table(in_blocks(grouped, ["component"], ["node", "vector", "copies"], "block", BLOCK_ROWS))
-        tiles = blocks.select("component", F.col("block").alias("left")).join(
-            blocks.select("component", F.col("block").alias("right")), "component")
-        links = tiles.select("left", "right").mapInArrow(_count_links(min_cosine), "node long, links long").groupBy(
-            "node").agg(F.sum("links").alias("links"))
-        least = grouped.groupBy("component").agg(F.min("least").alias("first"))
+        meetings = _meetings(nodes.drop("least"), scratch, min_cosine, cell_rows)
+        found = scratch.table(meetings.repartition("part").sortWithinPartitions("part", F.desc("own")).mapInArrow(
+            _find_links(min_cosine), "node long, links long, other long"))
+        groups = scratch.table(connected_components(
+            scratch, found.where("node != other").select(F.col("node").alias("a"), F.col("other").alias("b"))))
+        least = groups.join(nodes, "node").groupBy("component").agg(F.min("least").alias("first"))
+        links = found.where("links IS NOT NULL").select("node", "links")
         known = scratch.table(nodes.select("node", "copies", "least").join(groups, "node", "left").join(
             least, "component", "left").join(links, "node", "left").select(
             "node", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),

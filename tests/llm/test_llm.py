@@ -227,6 +227,26 @@ def test_embedding_duplicates(spark):
     assert embedding_duplicates.linked_vectors(vectors.limit(0)).count() == 0
 
 
+def _beside(rng, vectors, cosine):
+    """For each unit vector another at the given cosine, in a random direction."""
+    aside = rng.normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(axis=1)[:, None] * vectors
+    return cosine * vectors + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+
+
+@pytest.mark.parametrize("cell_rows", [7, 1000])
+def test_links_between_tight_groups_are_found(spark, cell_rows):
+    rng = np.random.default_rng(6)
+    centre = _beside(rng, np.eye(1, 64), 0.0)
+    other = _beside(rng, centre, 0.985)
+    tight = np.concatenate([_beside(rng, np.repeat(c, 20, axis=0), 0.9995) for c in (centre, other)])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(tight)]
+    found = embedding_duplicates.linked_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), cell_rows=cell_rows).collect()
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate((tight @ tight.T >= 0.98).sum(axis=1) - 1))
+    assert {r.component_id for r in found} == {0}
+
+
 def test_licenses_are_matched_and_inherited(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "prose"), ("a/b/c/y.txt", None),
             ("a/b/c/z.txt", "prose\nLicensed under the Apache License, Version 2.0.\nmore"), ("top.txt", ""),
