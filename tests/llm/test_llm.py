@@ -257,3 +257,17 @@ def test_licenses_are_matched_and_inherited(spark):
         "a/LICENSE": ("MIT", None), "a/b/x.txt": ("MIT", "a/LICENSE"), "a/b/c/y.txt": ("MIT", "a/LICENSE"),
         "a/b/c/z.txt": ("Apache-2.0", None), "top.txt": (None, None), "a/d/COPYING": ("GPL-3.0", None),
         "a/d/e/w.txt": ("GPL-3.0", "a/d/COPYING"), "": (None, None)}
+
+
+def test_whole_texts_headers_and_tags_are_matched(spark):
+    texts = licenses.standard_templates()
+    cases = [(f"{name}/{i}", text) for name, known in texts.items() for i, text in enumerate(known)]
+    for name in licenses.FULL_TEXTS:
+        cases.append((f"{name}/named", "Copyright (c) 2020 Some Holder\n\n" + texts[name][-1]))
+    code = "\nint license = 1;\n" + "int value = license + other;\n" * 50
+    for name, header in (("GPL-3.0", texts["GPL-3.0"][0]), ("GPL-2.0", texts["GPL-2.0"][0]),
+                         ("MPL-2.0", texts["MPL-2.0"][2]), ("BSD-3-Clause", texts["BSD-3-Clause"][-1])):
+        cases.append((f"{name}/code", "".join(f"// {line}\n" for line in header.split("\n")) + code))
+    cases += [("MIT/tag", f"# SPDX-License-Identifier: MIT\n{code}"), ("None/tag", "SPDX-License-Identifier: Made-Up-1.0")]
+    found = licenses.file_licenses(spark.createDataFrame(cases, "path string, text string")).collect()
+    assert {r.path: str(r.license) for r in found} == {path: path.split("/")[0] for path, _ in cases}
