@@ -247,6 +247,16 @@ def test_links_between_tight_groups_are_found(spark, cell_rows):
     assert {r.component_id for r in found} == {0}
 
 
+def test_isolated_pairs_in_a_large_label_are_found(spark):
+    rng = np.random.default_rng(7)
+    vectors = _beside(rng, np.repeat(np.eye(1, 64), 20_000, axis=0), 0.0)
+    vectors[300:600] = _beside(rng, vectors[:300], 0.982)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    found = embedding_duplicates.linked_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), cell_rows=5000)
+    assert {r.vec_id: r.component_id for r in found.where("n_links > 0").collect()} == {i: i % 300 for i in range(600)}
+
+
 def test_licenses_are_matched_and_inherited(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "prose"), ("a/b/c/y.txt", None),
             ("a/b/c/z.txt", "prose\nLicensed under the Apache License, Version 2.0.\nmore"), ("top.txt", ""),
