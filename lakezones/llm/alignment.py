@@ -183,6 +183,11 @@ def _links(kind: str) -> list[tuple[int, int]]:
     return [(x << 32 | y, n * m) for x, n in a.items() for y, m in b.items()]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def _block(doc_ids: pa.Array, found: list[Groups]) -> pa.RecordBatch:
     """Documents as sequences of the kinds of their groups, and how many documents hold each pair of tokens."""
     groups = _chain(NO_GROUPS, *found)
@@ -203,11 +208,11 @@ def _block(doc_ids: pa.Array, found: list[Groups]) -> pa.RecordBatch:
     pairs, which = np.unique(np.array([pair for pair_list in links for pair in pair_list], dtype=np.int64), return_inverse=True)
     many = np.array([len(pair_list) for pair_list in links], dtype=np.int64)
     sizes = np.array([len(groups.a_sizes) for groups in found], dtype=np.int64)
-    held = np.unique(np.repeat(np.arange(len(found)), sizes) * len(kinds) + sequence)  # kinds of each document, once
+    held = _distinct(np.repeat(np.arange(len(found)), sizes) * len(kinds) + sequence)  # kinds of each document, once
     document, kind = (held // len(kinds), held % len(kinds)) if len(kinds) else (held, held)
     total = many[kind]
     at = np.arange(total.sum()) + np.repeat((np.cumsum(many) - many)[kind] - (np.cumsum(total) - total), total)
-    held = np.unique(np.repeat(document, total) * max(len(pairs), 1) + which[at])
+    held = _distinct(np.repeat(document, total) * max(len(pairs), 1) + which[at])
     holders = np.bincount(held % max(len(pairs), 1), minlength=len(pairs))
     row = lambda values, kind: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
     return pa.RecordBatch.from_arrays(
@@ -220,25 +225,28 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The documents of blocks with their groups and what the corpus-wide counts say of their links."""
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
     for batch in batches:
-        for block in batch.to_pylist():
-            known = {row["pair"]: (row["holders"], row["best"]) for row in block["counts"] or []}
+        for at in range(batch.num_rows):
+            block = {name: batch.column(name)[at].values for name in ("doc_ids", "sizes", "sequence", "kinds", "counts")}
+            counts, kinds = block["counts"], block["kinds"].to_pylist()
+            known = {} if counts is None else dict(zip(counts.field("pair").to_pylist(), zip(
+                counts.field("holders").to_pylist(), counts.field("best").to_pylist())))
             rows = []
-            for kind in block["kinds"]:
+            for kind in kinds:
                 links = _links(kind)
                 a, b = kind.split("|")
                 rows.append((a.count(",") + 1, b.count(",") + 1, sum(n for _, n in links),
                              sum(n for pair, n in links if known[pair][1]),
                              sum(n * known[pair][0] for pair, n in links)))
-            figures = np.array(rows, dtype=np.int64).reshape(-1, 5)
-            ends = np.cumsum(block["sizes"])
-            sums = np.zeros((len(block["sequence"]) + 1, 5), dtype=np.int64)
-            np.cumsum(figures[np.array(block["sequence"], dtype=np.int64)], axis=0, out=sums[1:])
-            a, b, links, best, counts = (sums[ends] - sums[ends - block["sizes"]]).T
-            texts = [";".join(map(block["kinds"].__getitem__, block["sequence"][end - size : end]))
-                     for end, size in zip(ends.tolist(), block["sizes"])]
-            columns = [pa.array(block["doc_ids"], pa.int64()), a, b, np.array(block["sizes"]), links, best, counts]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, pa.int64()) for column in columns] + [pa.array(texts, pa.string())], names=names)
+            sizes, sequence = block["sizes"].to_numpy(), block["sequence"].to_numpy()
+            ends = np.cumsum(sizes, dtype=np.int64)
+            columns = [block["doc_ids"]]
+            for figure in np.array(rows, dtype=np.int64).reshape(-1, 5).T:
+                sums = np.zeros(len(sequence) + 1, dtype=np.int64)
+                np.cumsum(figure[sequence], out=sums[1:])
+                columns.append(pa.array(sums[ends] - sums[ends - sizes]))
+            columns.insert(3, pa.array(sizes, pa.int64()))
+            texts = [";".join(map(kinds.__getitem__, sequence[end - size : end].tolist())) for end, size in zip(ends, sizes)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], names=names)
 
 
 def align_tokens(documents: DataFrame, rank_file: bytes, piece_model: bytes, id_column: str = "doc_id",
