@@ -30,6 +30,9 @@ from lakezones.sources.tables import read_table
 PART_CHARS = 1 << 16
 """Characters of a part; longer documents are tokenized in several."""
 
+BLOCK_BYTES = 3 << 19
+"""Text of a block; a task holds some 60 bytes for each."""
+
 JOINED = 16
 """Neighbouring fragments that one step of the tree joins."""
 
@@ -271,7 +274,7 @@ def align_tokens(documents: DataFrame, rank_file: bytes, piece_model: bytes, id_
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = _tokenizers(*files.value)
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, BLOCK_BYTES):
                 found = []
                 for text in part.column(1).to_pylist():
                     tokens = both.tokens(" " + text, 0, "", text, 0) if text else None

@@ -110,11 +110,11 @@ def run_hashes(hashes: np.ndarray, length: int, base: int = _BASE) -> np.ndarray
     return mix((sums[length:] - sums[:count]) * powers(pow(base, -1, 1 << 64), count))
 
 
-def slices(batch: pa.RecordBatch, texts: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices of about BATCH_BYTES of text; ``texts`` is the column's position."""
+def slices(batch: pa.RecordBatch, texts: int, size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of about ``size`` bytes of text; ``texts`` is the column's position."""
     _, offsets = text_bytes(batch.column(texts))
     at = 0
     while at < batch.num_rows:
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BATCH_BYTES, side="right")) - 1)
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
         yield batch.slice(at, to - at)
         at = to
