@@ -70,7 +70,7 @@ class Fragment(NamedTuple):
     tail: Tokens | None
 
 
-NO_GROUPS = Groups(*[np.zeros(0, dtype=np.int64)] * 4)
+NO_GROUPS = Groups(*[np.zeros(0, dtype=np.int32)] * 4)
 
 
 def _chain(*parts):
@@ -139,7 +139,7 @@ class Tokenizers:
         ``context`` is the character before ``second``, empty at the beginning of a document: the
         model puts its space before that one, and the tokens of the two are left out.
         """
-        a = np.array(self.first.encode_ordinary(first), dtype=np.int64)
+        a = np.array(self.first.encode_ordinary(first), dtype=np.int32)
         ids = self.second.encode(context + second)
         if context:
             skip, lead = 0, 1 + len(context.encode())
@@ -151,7 +151,7 @@ class Tokenizers:
                 return None
         if b"".join(map(self.second_bytes.__getitem__, ids)) != (second if context else " " + second).encode():
             return None
-        b = np.array(ids, dtype=np.int64)
+        b = np.array(ids, dtype=np.int32)
         return Tokens(a, first_from + np.cumsum(self.first_sizes[a]), b, second_from + np.cumsum(self.second_sizes[b]))
 
     def parts(self, text: str, chars: int) -> Iterator[tuple[str, int, str, str, int]]:
@@ -198,9 +198,9 @@ def _block(doc_ids: pa.Array, found: list[Groups]) -> pa.RecordBatch:
     starts = []
     for side, (tokens, sizes) in enumerate(((groups.a, groups.a_sizes), (groups.b, groups.b_sizes))):
         start = np.cumsum(sizes) - sizes
-        place = np.arange(len(tokens)) - np.repeat(start, sizes)
+        place = np.arange(len(tokens), dtype=np.uint64) - np.repeat(start, sizes).astype(np.uint64)
         if len(marks):
-            marks += np.add.reduceat(mix((tokens << 32 | place << 1 | side).astype(np.uint64) + np.uint64(1)), start)
+            marks += np.add.reduceat(mix((tokens.astype(np.uint64) << np.uint64(32) | place << np.uint64(1) | np.uint64(side)) + np.uint64(1)), start)
         starts.append(start)
     _, example, sequence = np.unique(marks, return_index=True, return_inverse=True)
     text = lambda tokens, start, size: ",".join(map(str, tokens[start : start + size].tolist()))
@@ -315,6 +315,7 @@ def align_tokens(documents: DataFrame, rank_file: bytes, piece_model: bytes, id_
         while most:
             fragments = fragments.groupBy("row", F.floor(F.col("part") / JOINED)).applyInArrow(_join, _FRAGMENT)
             most //= JOINED
+        fragments = scratch.table(fragments)  # no task then runs two Python workers at once
         blocks = scratch.table(texts.where(~is_long).mapInArrow(short, _BLOCK).union(fragments.mapInArrow(whole, _BLOCK))
                                .withColumn("block", F.monotonically_increasing_id()))
 
