@@ -39,7 +39,7 @@ JOINED = 16
 _WORD_END = r"(?<=\S)(?=\s)|(?<=\p{L})(?=[^\s\p{L}])|(?<=\p{N})(?=[^\s\p{N}])"
 """Places at which the split pattern always ends a piece, whatever stands before and after."""
 
-_BLOCK = "doc_ids array<long>, sizes array<int>, sequence array<int>, kinds array<string>, pairs array<long>, holders array<int>"
+_BLOCK = "doc_ids array<long>, sizes array<int>, sequence binary, kinds array<string>, pairs array<long>, holders array<int>"
 _PART = "doc_id long, row long, part int, first string, first_from long, context string, second string, second_from long"
 _FRAGMENT = "doc_id long, row long, part int, same boolean, closed boolean, arrays array<binary>"
 
@@ -186,6 +186,15 @@ def _links(kind: str) -> list[tuple[int, int]]:
     return [(x << 32 | y, n * m) for x, n in a.items() for y, m in b.items()]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all first bytes first, then all second ones, and so on: small numbers compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return values[np.diff(values, prepend=-1) != 0]
@@ -219,7 +228,7 @@ def _block(doc_ids: pa.Array, found: list[Groups]) -> pa.RecordBatch:
     holders = np.bincount(held % max(len(pairs), 1), minlength=len(pairs))
     row = lambda values, kind: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
     return pa.RecordBatch.from_arrays(
-        [row(doc_ids, pa.int64()), row(sizes, pa.int32()), row(sequence, pa.int32()), row(kinds, pa.string()),
+        [row(doc_ids, pa.int64()), row(sizes, pa.int32()), pa.array([_packed(sequence)], pa.binary()), row(kinds, pa.string()),
          row(pairs, pa.int64()), row(holders, pa.int32())],
         names=["doc_ids", "sizes", "sequence", "kinds", "pairs", "holders"])
 
@@ -229,7 +238,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
     for batch in batches:
         for at in range(batch.num_rows):
-            block = {name: batch.column(name)[at].values for name in ("doc_ids", "sizes", "sequence", "kinds", "counts")}
+            block = {name: batch.column(name)[at].values for name in ("doc_ids", "sizes", "kinds", "counts")}
             counts, kinds = block["counts"], block["kinds"].to_pylist()
             known = {} if counts is None else dict(zip(counts.field("pair").to_pylist(), zip(
                 counts.field("holders").to_pylist(), counts.field("best").to_pylist())))
@@ -240,7 +249,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows.append((a.count(",") + 1, b.count(",") + 1, sum(n for _, n in links),
                              sum(n for pair, n in links if known[pair][1]),
                              sum(n * known[pair][0] for pair, n in links)))
-            sizes, sequence = block["sizes"].to_numpy(), block["sequence"].to_numpy()
+            sizes, sequence = block["sizes"].to_numpy(), _unpacked(batch.column("sequence")[at].as_py())
             ends = np.cumsum(sizes, dtype=np.int64)
             columns = [block["doc_ids"]]
             for figure in np.array(rows, dtype=np.int64).reshape(-1, 5).T:
@@ -316,21 +325,20 @@ def align_tokens(documents: DataFrame, rank_file: bytes, piece_model: bytes, id_
             fragments = fragments.groupBy("row", F.floor(F.col("part") / JOINED)).applyInArrow(_join, _FRAGMENT)
             most //= JOINED
         fragments = scratch.table(fragments)  # no task then runs two Python workers at once
-        blocks = scratch.table(texts.where(~is_long).mapInArrow(short, _BLOCK).union(fragments.mapInArrow(whole, _BLOCK))
-                               .withColumn("block", F.monotonically_increasing_id()))
+        blocks = scratch.result(texts.where(~is_long).mapInArrow(short, _BLOCK).union(fragments.mapInArrow(whole, _BLOCK))
+                                .withColumn("block", F.monotonically_increasing_id()))
 
         held = blocks.select("block", F.explode(F.arrays_zip("pairs", "holders")).alias("of")).select(
             "block", F.col("of.pairs").alias("pair"), "of.holders")
         counts = scratch.table(held.groupBy("pair").agg(F.sum("holders").alias("holders")))
         first = F.shiftright("pair", 32)
         highest = counts.groupBy(first.alias("first")).agg(F.max("holders").alias("highest"))
-        ranked = (counts.withColumn("first", first).join(highest, "first")
-                  .select("pair", "holders", (F.col("holders") == F.col("highest")).alias("best")))
-        counted = (held.select("block", "pair").join(ranked, "pair").groupBy("block")
-                   .agg(F.collect_list(F.struct("pair", "holders", "best")).alias("counts")))
-        return scratch.result(blocks.select("block", "doc_ids", "sizes", "sequence", "kinds").join(counted, "block", "left")
-                              .mapInArrow(_documents, "doc_id long, n_a long, n_b long, n_groups long, n_links long, "
-                                                      "n_best long, count_sum long, groups string"))
+        ranked = scratch.result(counts.withColumn("first", first).join(highest, "first")
+                                .select("pair", "holders", (F.col("holders") == F.col("highest")).alias("best")))
+    counted = (held.select("block", "pair").join(ranked, "pair").groupBy("block")
+               .agg(F.collect_list(F.struct("pair", "holders", "best")).alias("counts")))
+    return blocks.select("block", "doc_ids", "sizes", "sequence", "kinds").join(counted, "block", "left").mapInArrow(
+        _documents, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
 
 
 def _stored(row: dict, found: Fragment | None) -> pa.RecordBatch:
