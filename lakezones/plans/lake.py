@@ -3,8 +3,8 @@
 Every load guards against overlapping source and destination before writing,
 counts the rows it writes through an observation on the written plan (no second
 read), and returns a :class:`StageResult` for the audit.  A refresh records each
-finished stage in a marker file and publishes gold by an all-or-nothing folder
-swap, so a stopped refresh can be started again with the same arguments.
+finished stage in a marker file and publishes gold as a complete version, so a
+stopped refresh can be started again with the same arguments.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakezones import storage
+from lakezones import storage, versions
 from lakezones.functions.times import as_wall_clock
 from lakezones.operators.current import current_flights
 from lakezones.schema import FLIGHT_NAMES, FLIGHTS_SCHEMA
@@ -123,18 +123,27 @@ def raw_to_silver(spark: SparkSession, raw_path: str, silver_path: str,
 
 def silver_to_gold(spark: SparkSession, silver_path: str, gold_path: str, key: str = "ORIGIN",
                    rows_per_file: int | None = None) -> StageResult:
-    """Publish a silver dataset to gold partitioned by ``key``, replacing every gold partition."""
+    """Publish a silver dataset to gold partitioned by ``key``, replacing every gold partition.
+
+    Gold that is published in versions gets a new one; other gold is overwritten in place.
+    """
     started = _now()
     guard_overlap(spark, [silver_path], gold_path)
     df = read_parquet(spark, silver_path)
-    rows = write_partitioned(df, gold_path, [key], dynamic=False, rows_per_file=rows_per_file)
+    if versions.published(spark, gold_path):
+        _, rows = versions.publish(df, gold_path, [key], rows_per_file=rows_per_file)
+    else:
+        rows = write_partitioned(df, gold_path, [key], dynamic=False, rows_per_file=rows_per_file)
     return StageResult("silver_to_gold", rows, started, _now(), df.schema)
 
 
 def read_gold(spark: SparkSession, gold_path: str, data_schema: T.StructType,
               keys: list[str]) -> DataFrame:
-    """Gold read from its root, key columns last and read back as strings."""
-    return read_partitioned(spark, gold_path, partitioned_schema(data_schema, keys))
+    """Gold read from its root, key columns last and read back as strings.
+
+    Where gold is published in versions, this is the version current now.
+    """
+    return read_partitioned(spark, versions.current_path(spark, gold_path), partitioned_schema(data_schema, keys))
 
 
 # ---------------------------------------------------------------- refresh
@@ -144,36 +153,16 @@ def _signature(spark: SparkSession, path: str) -> str:
     return hashlib.sha256(json.dumps(files).encode()).hexdigest()
 
 
-def publish_atomically(spark: SparkSession, lake: Lake, dataset: str, df: DataFrame,
-                       key: str, run_id: str,
-                       on_stage: Callable[[str], None] | None = None) -> int:
-    """Write gold to a fresh staging folder, then swap it in with two folder moves.
-
-    Until the swap, readers and a restarted run see the previous gold whole; a
-    stopped write leaves only its own staging folder behind.  The displaced gold
-    version is kept under the lake's bookkeeping folder for rollback.
-    """
-    gold = lake.gold(dataset)
-    staging = lake.state(f"staging/{dataset}/{run_id}")
-    rows = write_partitioned(df, staging, [key], dynamic=False)
-    if on_stage:
-        on_stage("gold_staged")
-    if storage.exists(spark, gold):
-        storage.rename(spark, gold, lake.state(f"replaced/{dataset}/{run_id}"))
-    storage.rename(spark, staging, gold)
-    return rows
-
-
 def refresh(spark: SparkSession, lake: Lake, dataset: str, batch: str | int,
             key: str = "ORIGIN", raw_schema: T.StructType | None = None,
             on_stage: Callable[[str], None] | None = None) -> list[StageResult]:
     """Take one batch from raw to silver to gold.
 
-    A finished silver stage leaves a marker with the files it read and wrote, and gold
-    has one marker for each dataset with the batch, key and silver files it holds now.
-    A stage is skipped only if its marker matches what is in place; any other is redone whole (silver by overwrite, gold by a
-    new staged publish), so every output is complete exactly once.  Audit rows
-    are appended to the lake's audit table as stages finish.
+    A finished silver stage leaves a marker with the files it read and wrote; that of gold
+    has the silver files, the key and the version it published (see :mod:`lakezones.versions`).
+    A stage is skipped only if its marker matches what is in place, so gold that anything else
+    has written or published since is replaced.  Other stages are redone whole, so every output
+    is complete exactly once.  Audit rows are appended to the lake's audit table as stages finish.
     """
     run_id = uuid.uuid4().hex
     raw, silver = lake.raw(dataset, batch), lake.silver(dataset, batch)
@@ -196,19 +185,20 @@ def refresh(spark: SparkSession, lake: Lake, dataset: str, batch: str | int,
     if on_stage:
         on_stage("silver_written")
 
+    gold = lake.gold(dataset)
     held = {"batch": str(batch), "key": key, "input": _signature(spark, silver)}
     g_mark = lake.state(f"refresh/{dataset}/gold.json")
     prior = storage.read_text(spark, g_mark)
-    if (prior and json.loads(prior).get("held") == held
-            and storage.exists(spark, lake.gold(dataset))):
-        g_res = StageResult.from_json(json.loads(prior)["result"])
+    mark = json.loads(prior) if prior else {}
+    if mark.get("held") == held and mark.get("version") in versions.published(spark, gold)[-1:]:
+        g_res = StageResult.from_json(mark["result"])
     else:
         started = _now()
-        guard_overlap(spark, [silver], lake.gold(dataset))
+        guard_overlap(spark, [silver], gold)
         df = read_parquet(spark, silver)
-        rows = publish_atomically(spark, lake, dataset, df, key, run_id, on_stage)
+        version, rows = versions.publish(df, gold, [key], on_written=on_stage and (lambda _: on_stage("gold_staged")))
         g_res = StageResult("silver_to_gold", rows, started, _now(), df.schema)
-        storage.write_text(spark, g_mark, json.dumps({"held": held,
+        storage.write_text(spark, g_mark, json.dumps({"held": held, "version": version,
                                                       "result": g_res.to_json()}))
         _append_audit(spark, lake, dataset, batch, run_id, g_res)
     results.append(g_res)
@@ -432,24 +422,16 @@ def compact_gold(spark: SparkSession, lake: Lake, dataset: str, data_schema: T.S
     """Rewrite gold so every partition holds files near ``rows_per_file`` rows.
 
     Small files (left by many small loads, or by writers that did not shuffle)
-    are merged; oversized partitions are cut.  The new layout is written to a
-    staging folder and swapped in whole, like a refresh, so readers never see a
-    half-compacted gold.  Returns, per partition, its rows and its files before
-    and after; the before-figures are taken first (one row per partition).
+    are merged; oversized partitions are cut.  The new layout is published as a
+    version, like a refresh, so readers never see a half-compacted gold.  Returns, per
+    partition, its rows and its files before and after.
     """
-    gold_path = lake.gold(dataset)
-    before_rows = file_balance(read_gold(spark, gold_path, data_schema, [key]), key).collect()
-    before = spark.createDataFrame(
-        [(r["origin"], r["n_rows"], r["n_files"]) for r in before_rows],
-        "origin string, n_rows long, files_before long")
-    current = read_gold(spark, gold_path, data_schema, [key])
-    staging = lake.state(f"staging/{dataset}/{uuid.uuid4().hex}")
-    write_partitioned(current, staging, [key], rows_per_file=rows_per_file)
-    run_id = uuid.uuid4().hex
-    storage.rename(spark, gold_path, lake.state(f"replaced/{dataset}/{run_id}"))
-    storage.rename(spark, staging, gold_path)
-    after = (file_balance(read_gold(spark, gold_path, data_schema, [key]), key)
+    gold = lake.gold(dataset)
+    before = file_balance(read_gold(spark, gold, data_schema, [key]), key)
+    versions.publish(read_gold(spark, gold, data_schema, [key]), gold, [key], rows_per_file=rows_per_file)
+    after = (file_balance(read_gold(spark, gold, data_schema, [key]), key)
              .select(F.col("origin").alias("_o"), F.col("n_files").alias("files_after")))
-    return (before.join(after, before["origin"].eqNullSafe(after["_o"]), "full")
+    return (before.withColumnRenamed("n_files", "files_before")
+            .join(after, F.col("origin").eqNullSafe(F.col("_o")), "full")
             .select(F.coalesce("origin", "_o").alias("origin"), "n_rows", "files_before",
                     "files_after"))

@@ -99,6 +99,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of one folder; none if it does not exist."""
+    fs = _fs(spark, folder)
+    if not fs.exists(_jvm_path(spark, folder)):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(_jvm_path(spark, folder))]
+
+
 def list_files(spark: SparkSession, root: str, suffix: str = "") -> list[tuple[str, int, int]]:
     """(path, size, modification time) of every file under ``root`` (recursive).
 

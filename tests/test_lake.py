@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from lakezones import storage
+from lakezones import storage, versions
 from lakezones.operators import profile
 from lakezones.operators.current import current_flights
 from lakezones.plans import flight_stats, lake as L, models, quality
@@ -298,15 +298,30 @@ def test_refresh_skips_only_what_is_in_place(spark, workdir):
     _land_year(spark, lake, 2018, 30)
     for year, rows in ((2018, 30), (2017, 20), (2018, 30)):
         L.refresh(spark, lake, "ds", year)
-        gold = spark.read.parquet(lake.gold("ds"))
+        gold = spark.read.parquet(versions.current_path(spark, lake.gold("ds")))
         assert [tuple(r) for r in gold.groupBy("Y").count().collect()] == [(year, rows)]
     L.refresh(spark, lake, "ds", 2018, key="DEST")
-    assert os.path.isdir(f"{lake.gold('ds')}/DEST=D0")
+    assert os.path.isdir(f"{versions.current_path(spark, lake.gold('ds'))}/DEST=D0")
     storage.rename(spark, lake.silver("ds", 2018), f"{workdir}/lost")
     L.refresh(spark, lake, "ds", 2018, key="DEST")
     assert spark.read.parquet(lake.silver("ds", 2018)).count() == 30
 
 
+@pytest.mark.parametrize("publish", [
+    lambda silver, gold: L.silver_to_gold(silver.sparkSession, silver.inputFiles()[0].rsplit("/", 1)[0], gold),
+    lambda silver, gold: versions.publish(silver, gold, ["ORIGIN"])])
+def test_refresh_replaces_what_others_published(spark, workdir, publish):
+    lake = Lake(workdir)
+    for year, rows in ((2017, 20), (2018, 30)):
+        _land_year(spark, lake, year, rows)
+        L.refresh(spark, lake, "ds", year)
+    publish(spark.read.parquet(lake.silver("ds", 2017)), lake.gold("ds"))
+    read = lambda: spark.read.parquet(versions.current_path(spark, lake.gold("ds")))
+    assert read().where("Y = 2017").count() == read().count() == 20
+    assert [r.skipped for r in L.refresh(spark, lake, "ds", 2018)] == [True, False]
+    assert read().where("Y = 2018").count() == read().count() == 30
+
+
 def test_s3_schemes_name_one_store():
     assert storage.overlaps("s3://silver/x", "s3a://silver/x/y")
     assert not storage.overlaps("s3://silver/x", "s3a://silver/xy")
