@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakezones.schema import FLIGHT_NAMES, NATURAL_KEY
@@ -48,6 +48,27 @@ def current_flights(flights: DataFrame) -> DataFrame:
     return latest_reports(flights.select(*FLIGHT_NAMES).dropDuplicates())
 
 
+def report_history(flights: DataFrame) -> DataFrame:
+    """Each distinct report once, with ``replaced_at``: the next later LOADED_AT of its key, null if none.
+
+    The reports of any moment t are those with LOADED_AT <= t that were not replaced by then.
+    """
+    rows = flights.select(*FLIGHT_NAMES).dropDuplicates()
+    time = Window.partitionBy(*NATURAL_KEY).orderBy("LOADED_AT")
+    times = (rows.select(*NATURAL_KEY, "LOADED_AT").where("LOADED_AT IS NOT NULL").distinct()
+             .withColumn("replaced_at", F.lead("LOADED_AT").over(time))
+             .withColumnsRenamed({k: f"_{k}" for k in [*NATURAL_KEY, "LOADED_AT"]}))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in [*NATURAL_KEY, "LOADED_AT"]])
+    return rows.join(times, same, "left").select(*rows.columns, "replaced_at")
+
+
+def report_history_sql(source: str = "flights") -> str:
+    return (
+        f"SELECT DISTINCT {', '.join(FLIGHT_NAMES)}, min(LOADED_AT) OVER (PARTITION BY {', '.join(NATURAL_KEY)} "
+        f"ORDER BY LOADED_AT RANGE BETWEEN INTERVAL 1 MICROSECOND FOLLOWING AND UNBOUNDED FOLLOWING) AS replaced_at "
+        f"FROM {source}")
+
+
 def current_flights_sql(source: str = "flights") -> str:
     """The same selection in SQL, for checking against another engine."""
     cols = ", ".join(FLIGHT_NAMES)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from lakezones import storage, versions
 from lakezones.functions.times import as_wall_clock
-from lakezones.operators.current import current_flights
+from lakezones.operators.current import current_flights, report_history
 from lakezones.schema import FLIGHT_NAMES, FLIGHTS_SCHEMA
 from lakezones.sinks.files import (replace_partitions, write_csv, write_parquet,
                                    write_partitioned)
@@ -345,9 +345,27 @@ def merge_latest(spark: SparkSession, updates: DataFrame, silver_root: str, stag
     of the order batches arrive in.  A swap that was stopped part way is finished from
     the staged copy by the next merge with the same ``staging``, before it reads silver.
     """
+    return _merge_years(spark, updates, silver_root, staging, year_col, FLIGHTS_SCHEMA, current_flights)
+
+
+def merge_history(spark: SparkSession, updates: DataFrame, silver_root: str, staging: str,
+                  year_col: str = "flight_year") -> StageResult:
+    """Add delay reports to a history that keeps each distinct report with the time it was replaced.
+
+    A late report also cuts short the time of an earlier one that is there already.  Merging is
+    staged and resumed as in :func:`merge_latest`; the order of merges changes nothing, nor does
+    adding a report again.  See :func:`lakezones.operators.current.report_history`.
+    """
+    schema = T.StructType([*FLIGHTS_SCHEMA.fields, T.StructField("replaced_at", T.TimestampNTZType())])
+    return _merge_years(spark, updates, silver_root, staging, year_col, schema, report_history)
+
+
+def _merge_years(spark: SparkSession, updates: DataFrame, silver_root: str, staging: str, year_col: str,
+                 stored: T.StructType, combine: Callable[[DataFrame], DataFrame]) -> StageResult:
+    """Combine updates with the rows of the years they touch, and put those years in place."""
     started = _now()
     guard_overlap(spark, [staging], silver_root)
-    schema = partitioned_schema(FLIGHTS_SCHEMA, [year_col], {year_col: T.IntegerType()})
+    schema = partitioned_schema(stored, [year_col], {year_col: T.IntegerType()})
     state = f"{staging}/_state"
 
     def swap_in() -> int:
@@ -361,13 +379,13 @@ def merge_latest(spark: SparkSession, updates: DataFrame, silver_root: str, stag
     merged = updates.select(*FLIGHT_NAMES).withColumn(year_col, F.year("FL_DATE"))
     years = [r[0] for r in merged.select(year_col).distinct().collect()]
     if storage.exists(spark, silver_root):
-        existing = read_partitioned(spark, silver_root, schema)
+        existing = read_partitioned(spark, silver_root, schema).select(merged.columns)
         touched = F.col(year_col).isin([y for y in years if y is not None])
         if None in years:
             touched |= F.col(year_col).isNull()
         merged = merged.unionByName(existing.where(touched))
-    current = current_flights(merged).withColumn(year_col, F.year("FL_DATE"))
-    write_partitioned(current, staging, [year_col], dynamic=False)
+    combined = combine(merged).withColumn(year_col, F.year("FL_DATE"))
+    write_partitioned(combined, staging, [year_col], dynamic=False)
     storage.write_text(spark, state, "staged")
     return StageResult("merge", swap_in(), started, _now(), FLIGHTS_SCHEMA)
 
