@@ -4,7 +4,8 @@ Wherever a file speaks of a licence, the line, the paragraph, the whole comment
 first such paragraph to the last are notices, so licence texts and headers are compared whole.  Templates are
 full licence texts, standard headers, titles and SPDX tags.  Notices and templates are vectors of TF-IDF
 weights over words, and a notice has the licence of the template at the largest cosine.
-Files without a notice of their own take the licence file of the nearest directory above them.
+Files without a notice of their own take the licence file of the nearest directory above them.  A licence file
+or a statement of a licence that matches nothing is "unknown" and stops that search.
 """
 
 from __future__ import annotations
@@ -81,6 +82,11 @@ NOTICE = r"(?i)licen[cs]e|spdx|redistribut|permission is hereby|software is prov
 CODE_LINE = r"(?m)^(?![ \t]*(?:#|//|/?\*|--|;|%)).*$"
 """A line that isn't a comment in any common language."""
 
+STATEMENT = r"(?i)spdx-license-identifier:|licen[cs]ed (?:under|to you)|all rights reserved|\bproprietary\b"
+"""What states terms of its own, known or not; other texts may just speak of licences."""
+
+UNKNOWN = "unknown"
+
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying)(\..*)?$"
 
 
@@ -138,7 +144,8 @@ def file_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] | Non
     """(path, license, cosine, inherited_from) for each distinct path of ``files``.
 
     ``templates`` holds the texts of each licence, by default ``standard_templates()``.  A file's own licence
-    is that of its best notice, anywhere in its text; inherited_from is then null.
+    is that of its best notice, anywhere in its text; inherited_from is then null.  Licence files with any text and
+    files that state terms have the licence "unknown" if no notice matches.
     Other files inherit from the licence file in the nearest directory above, or their own; without one
     the licence is null.  Paths are parts separated by "/"; a null path counts as an empty one.  Null and
     empty texts have no notice.  Rows with a repeated path are one file.  Other columns are ignored.
@@ -150,11 +157,14 @@ def file_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] | Non
             "path", F.explode(_notices(F.col("text"))).alias("text")))
         matched = match_notices(notices, templates or standard_templates(), min_cosine)
         best = F.min(F.struct((-F.col("cosine")).alias("worse"), "license")).alias("best")
-        own = scratch.table(notices.join(matched, "text").groupBy("path").agg(best).select(
+        known = scratch.table(notices.join(matched, "text").groupBy("path").agg(best).select(
             "path", "best.license", (-F.col("best.worse")).alias("cosine")))
 
         folder = F.regexp_replace("path", "/?[^/]*$", "")
         name = F.element_at(F.split("path", "/"), -1)
+        states = F.col("text").rlike(STATEMENT) | (name.rlike(LICENSE_FILE) & F.col("text").rlike(r"\S"))
+        unknown = named.where(states).select("path").distinct().join(known, "path", "left_anti")
+        own = scratch.table(known.union(unknown.select("path", F.lit(UNKNOWN), F.lit(None).cast("double"))))
         sources = own.where(name.rlike(LICENSE_FILE)).withColumn("folder", folder).groupBy("folder").agg(
             F.min(F.struct("path", "license")).alias("source"))
         # directories, not files, look for the nearest licence above them

@@ -66,28 +66,28 @@ def budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tuple, fl
             max_epochs: int) -> DataFrame:
     """Each leaf's ``budget`` in tokens, from one row a leaf with its ``size``.
 
-    ``total`` is by default the size of all leaves once.
+    ``total`` is by default the size of all leaves once.  A leaf below a weight of zero has no budget
+    and counts for nothing further up, so its share goes to the others.
     """
     spark = leaves.sparkSession
-    full = leaves.withColumn("available", F.col("size") * F.lit(float(max_epochs)))
     everyone = Window.partitionBy()
-    wanted = F.lit(total) if total is not None else F.sum("size").over(everyone)
+    full = leaves.withColumn("available", F.col("size") * F.lit(float(max_epochs))).withColumn(
+        "wanted", (F.lit(total) if total is not None else F.sum("size").over(everyone)).cast("double"))
+    for depth in range(1, len(levels) + 1):
+        path = list(levels[:depth])
+        named = [(*key, float(weight)) for key, weight in weights.items() if len(key) == depth]
+        table = spark.createDataFrame(named, ", ".join(f"`{c}` string" for c in path) + f", weight{depth} double")
+        full = full.join(F.broadcast(table), path, "left").fillna(1.0, f"weight{depth}").where(f"weight{depth} > 0")
     given = None
     for depth in range(1, len(levels) + 1):
         path, parents = list(levels[:depth]), list(levels[: depth - 1])
-        named = [(*key, float(weight)) for key, weight in weights.items() if len(key) == depth]
-        nodes = full.groupBy(*path).agg(*[F.sum(c).alias(c) for c in ("size", "available")]).where("available > 0")
+        nodes = full.groupBy(*path).agg(F.sum("available").alias("available"), F.max("wanted").alias("wanted"),
+                                        F.max(f"weight{depth}").alias("weight")).where("available > 0")
         if given is None:
-            nodes = nodes.withColumn("given", F.least(wanted.cast("double"), F.sum("available").over(everyone)))
+            nodes = nodes.withColumn("given", F.least("wanted", F.sum("available").over(everyone)))
         else:
             nodes = nodes.join(given, parents)
-        if named:
-            table = spark.createDataFrame(named, ", ".join(f"`{c}` string" for c in path) + ", weight double")
-            nodes = nodes.join(F.broadcast(table), path, "left")
-        else:
-            nodes = nodes.withColumn("weight", F.lit(None).cast("double"))
-        nodes = nodes.withColumn("weight", F.coalesce("weight", F.lit(1.0))).withColumn("node", F.col(path[-1]))
-        given = _share(nodes.where("weight > 0"), parents).select(*path, F.col("budget").alias("given"))
+        given = _share(nodes.withColumn("node", F.col(path[-1])), parents).select(*path, F.col("budget").alias("given"))
     return leaves.join(given, list(levels)).withColumnRenamed("given", "budget")
 
 
@@ -98,18 +98,21 @@ def mix(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[tup
 
     ``levels`` names the tree's levels from the top with the columns that hold them; null counts as
     an empty name.  A weight of zero, or a text without tokens, selects nothing.  Rows of equal id
-    and text stand at one place in the order and go together.  No leaf exceeds its budget.
+    and text stand at one place in the order and go together.  No leaf exceeds its budget, so a text
+    longer than what is left of it is not taken.  Other columns may have any name; own columns
+    ``_epoch`` and ``_tokens`` are replaced.
 
     A leaf's order is cut into ranges of about BIN_ROWS rows.  Only their sums are added up, and only
     the range in which the budget ends is sorted, so a leaf of any size spreads over many tasks.
     """
     names = [f"_{name}" for name in levels]
-    placed = documents.withColumns(
-        {f"_{name}": F.coalesce(column.cast("string"), F.lit("")) for name, column in levels.items()}
-        | {"_tokens": F.coalesce(tokens.cast("long"), F.lit(0))})
     # one order for each epoch would do, but only the last epoch's is ever needed
-    placed = placed.where("_tokens > 0").withColumn("_place", F.xxhash64(
-        F.lit(seed), F.col(id_column).cast("string"), F.lit("/"), F.col(text_column)))
+    place = F.xxhash64(F.lit(seed), F.col(id_column).cast("string"), F.lit("/"), F.col(text_column))
+    own = [column for column in documents.columns if column not in ("_epoch", "_tokens")]
+    placed = documents.select(
+        F.struct(*own).alias("_row"), F.coalesce(tokens.cast("long"), F.lit(0)).alias("_tokens"), place.alias("_place"),
+        *[F.coalesce(column.cast("string"), F.lit("")).alias(f"_{name}") for name, column in levels.items()])
+    placed = placed.where("_tokens > 0")
     with Scratch(documents.sparkSession, "mixing") as scratch:
         light = placed.select(*names, "_tokens", "_place")
         leaves = scratch.table(light.groupBy(*names).agg(F.sum("_tokens").alias("size"), F.count("*").alias("rows")))
@@ -135,7 +138,7 @@ def mix(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[tup
     # a leaf without an end has its budget filled by whole epochs or ends with its last row
     times = F.least(times, F.lit(max_epochs))
     return (placed.join(chosen, names).withColumn("_times", times).where("_times > 0")
-            .select(*documents.columns, F.explode(F.sequence(F.lit(1), "_times")).alias("_epoch"), "_tokens"))
+            .select("_row.*", F.explode(F.sequence(F.lit(1), "_times")).alias("_epoch"), "_tokens"))
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:

@@ -142,6 +142,9 @@ def test_shortages_go_to_siblings_first(spark, documents, empty):
     assert {r.s: round(r.budget, 6) for r in found} == {"x": 10, "y": 50, "z": 60}
     found = mixing.budgets(leaves, ["d", "s"], {("a",): 3.0}, 200.0, 1).collect()
     assert {r.s: round(r.budget, 6) for r in found} == {"x": 10, "y": 100, "z": 90}
+    leaves = spark.createDataFrame([("a", "x", 100), ("a", "y", 10), ("b", "z", 100)], "d string, s string, size long")
+    found = mixing.budgets(leaves, ["d", "s"], {("a", "x"): 0.0}, 110.0, 1).collect()
+    assert {r.s: round(r.budget, 6) for r in found} == {"y": 10, "z": 100}
     mixed = mixing.mix_documents(documents)
     assert mixed.columns == [*documents.columns, "_epoch", "_tokens"]
     assert mixed.groupBy("doc_id", "text", "_epoch").count().where("count > 2").count() == 0
@@ -156,6 +159,40 @@ def test_mix_keeps_budgets_and_whole_epochs(spark):
     assert found == {("s", 1): 6000, ("t", 1): 5000, ("t", 2): 5000, ("t", 3): 2000}
 
 
+def _poured(node, budget):
+    """Budgets of the leaves of a tree {name: (weight, subtree or size)}, poured in small drops."""
+    room = lambda part: part if not isinstance(part, dict) else sum(room(p) for w, p in part.values() if w)
+    if not isinstance(node, dict):
+        return {(): min(budget, node)}
+    got, drop = dict.fromkeys(node, 0.0), budget / 20_000
+    for _ in range(20_000):
+        open_ = [(got[name] / w, name) for name, (w, part) in node.items() if w and got[name] < room(part)]
+        if open_:
+            got[min(open_)[1]] += drop
+    return {(name, *path): n for name, (_, part) in node.items() for path, n in _poured(part, got[name]).items()}
+
+
+def test_budgets_on_random_trees(spark):
+    rng = random.Random(9)
+    for _ in range(4):
+        tree = {d: (rng.choice([0, 1, 2, 5]), {s: (rng.choice([0, 1, 1, 3]), rng.randint(1, 100)) for s in "xyz"}) for d in "abc"}
+        leaves = [(d, s, size) for d, (_, part) in tree.items() for s, (_, size) in part.items()]
+        weights = {(d,): float(w) for d, (w, _) in tree.items()} | {
+            (d, s): float(w) for d, (_, part) in tree.items() for s, (w, _) in part.items()}
+        found = mixing.budgets(spark.createDataFrame(leaves, "d string, s string, size long"), ["d", "s"], weights, 150.0, 1)
+        want = {path: n for path, n in _poured(tree, 150.0).items() if n}
+        assert {(r.d, r.s): r.budget for r in found.collect()} == pytest.approx(want, abs=0.2)
+
+
+def test_mix_takes_columns_of_any_name(spark):
+    names = ["end", "epochs", "bin", "rest", "_row", "_place", "_source", "size", "budget", "_epoch", "_times"]
+    rows = spark.range(50).selectExpr("id doc_id", "'text' text", "'s' source", *[f"id `{name}`" for name in names])
+    mixed = mixing.mix(rows, {"source": F.col("source")}, {}, F.lit(10), total=250)
+    assert mixed.columns == [*[c for c in rows.columns if c != "_epoch"], "_epoch", "_tokens"]
+    taken = mixed.collect()
+    assert len(taken) == 25 and all(r[name] == r.doc_id for r in taken for name in names if name != "_epoch")
+
+
 def test_packing_places_every_word_once(documents, empty):
     rows = packing.pack_documents(documents, lengths=(64, 256)).collect()
     assert sum(r.n_words for r in rows) == sum(len(_words(t)) for t in [*_texts(), _texts()[9], "no id here"])
@@ -257,6 +294,18 @@ def test_isolated_pairs_in_a_large_label_are_found(spark):
     assert {r.vec_id: r.component_id for r in found.where("n_links > 0").collect()} == {i: i % 300 for i in range(600)}
 
 
+def test_unknown_licenses_stop_the_search(spark):
+    rows = [("LICENSE", "Released under the MIT License"), ("a.c", "int a;"), ("vendor/LICENSE", "Acme terms. Do not copy."),
+            ("vendor/a.c", "int a;"), ("b.c", "// SPDX-License-Identifier: LicenseRef-Acme\nint b;"),
+            ("empty/LICENSE", " \n"), ("empty/a.c", None)]
+    found = licenses.file_licenses(spark.createDataFrame(rows, "path string, text string"))
+    assert {r.path: (r.license, r.inherited_from) for r in found.collect()} == {
+        "LICENSE": ("MIT", None), "a.c": ("MIT", "LICENSE"), "vendor/LICENSE": ("unknown", None),
+        "vendor/a.c": ("unknown", "vendor/LICENSE"), "b.c": ("unknown", None),
+        "empty/LICENSE": ("MIT", "LICENSE"), "empty/a.c": ("MIT", "LICENSE")}
+    assert licenses.file_licenses(found.limit(0).selectExpr("path", "path text")).count() == 0
+
+
 def test_licenses_are_matched_and_inherited(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/x.txt", "prose"), ("a/b/c/y.txt", None),
             ("a/b/c/z.txt", "prose\nLicensed under the Apache License, Version 2.0.\nmore"), ("top.txt", ""),
