@@ -263,10 +263,10 @@ def one_of_each_group(documents: DataFrame, **options: object) -> DataFrame:
     id_column, text_column = options.get("id_column", "doc_id"), options.get("text_column", "text")
     kept = near_duplicates(documents, **options).where("representative").select(
         F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key")).distinct()
-    keyed = documents.withColumn("_row_key", F.xxhash64(F.col(text_column)))
-    joined = keyed.join(kept.hint("merge"), keyed[id_column].eqNullSafe(kept["_kept_id"])
-                        & (keyed["_row_key"] == kept["_kept_key"]))
-    return joined.dropDuplicates([id_column, "_row_key"]).select(*[keyed[c] for c in documents.columns])
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).cast("long").alias("id"),
+                            F.xxhash64(F.col(text_column)).alias("key"))
+    joined = rows.join(kept.hint("merge"), F.col("id").eqNullSafe(F.col("_kept_id")) & (F.col("key") == F.col("_kept_key")))
+    return joined.dropDuplicates(["id", "key"]).select("row.*")
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

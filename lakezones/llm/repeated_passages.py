@@ -227,21 +227,23 @@ def strip_repeats(documents: DataFrame, text_column: str = "text", window: int =
     ``_words`` counts a text's words, ``_removed`` those removed.  Windows are judged on the
     input, so every occurrence goes, the first included, and a repeat within one text counts.
     Kept words are joined by one space.  Null and blank texts become empty; texts shorter than
-    a window stay.  Repeated rows are repeats like any other.  Other columns pass unchanged.
+    a window stay.  Repeated rows are repeats like any other.  Other columns pass unchanged, whatever
+    their names; own columns ``_words`` and ``_removed`` are replaced.
     """
+    documents = documents.drop("_words", "_removed")
     ids = [F.col(c).cast("string") for c in documents.columns if c != text_column and
            isinstance(documents.schema[c].dataType, T.AtomicType)]
     # rows of equal columns share a ref, and rightly so: they have the same windows
-    keyed = documents.withColumn("_ref", F.xxhash64(F.array(*ids), F.col(text_column)))
+    others = [F.col(f"`{c}`") for c in documents.columns if c != text_column] or [F.lit(0).alias("none")]
+    keyed = documents.select(F.struct(*others).alias("own"), F.col(text_column).alias("text"),
+                             F.xxhash64(F.array(*ids), F.col(text_column)).alias("ref"))
     with Scratch(documents.sparkSession, "repeated-passages") as scratch:
-        texts = keyed.select(F.col("_ref").alias("ref"), F.col(text_column).alias("text"))
-        spans = scratch.result(repeated_windows(scratch, texts, window))
-    joined = keyed.join(spans.hint("merge"), keyed["_ref"] == spans["ref"], "left").select(
-        *[keyed[c] for c in documents.columns], F.col("spans").alias("_spans"))
-    schema = T.StructType([*documents.schema.fields, T.StructField("_words", T.LongType()),
+        spans = scratch.result(repeated_windows(scratch, keyed.select("ref", "text"), window))
+    joined = keyed.join(spans.hint("merge"), "ref", "left").select("own", "text", "spans")
+    schema = T.StructType([joined.schema["own"], joined.schema["text"], T.StructField("_words", T.LongType()),
                            T.StructField("_removed", T.LongType())])
-    return joined.mapInArrow(
-        _strip(documents.columns.index(text_column), len(documents.columns), window), schema)
+    return joined.mapInArrow(_strip(1, 2, window), schema).select(
+        *[F.col("text").alias(c) if c == text_column else F.col(f"own.`{c}`") for c in documents.columns], "_words", "_removed")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

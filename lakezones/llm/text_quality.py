@@ -168,11 +168,11 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     Without labels every text scores one half.
     """
     known = labels.where(F.col(label_column).isin(0, 1)).select(
-        F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("_label"))
+        F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     share = min(1.0, max_sample / max(1, known.count()))
-    picked = known.where(F.pmod(F.xxhash64("_id", F.lit(SEED)), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = (documents.join(F.broadcast(picked), documents[id_column] == F.col("_id"))
-              .select(F.col(text_column).cast("string").alias("text"), "_label")
+    picked = known.where(F.pmod(F.xxhash64("id", F.lit(SEED)), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = (documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+              .join(F.broadcast(picked), "id").select("text", "label")
               .mapInArrow(_sample, "label int, index array<int>, value array<float>, statistics array<double>")
               .toArrow())
     lists = [sample.column(i).combine_chunks() for i in (1, 2)]
@@ -187,8 +187,9 @@ def with_scores(documents: DataFrame, machine: Machine, text_column: str = "text
                 score_column: str = "score") -> DataFrame:
     """All rows and columns of ``documents`` with a score from 0 to 1 added, in one pass.
 
-    Null texts score as empty ones.  The machine goes to every task; its size is fixed.
+    Null texts score as empty ones.  An own column of the score's name is replaced.  The machine goes to every task; its size is fixed.
     """
+    documents = documents.drop(score_column)
     shared = documents.sparkSession.sparkContext.broadcast(machine)
     text = documents.columns.index(text_column)
 

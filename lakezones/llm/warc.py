@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakezones.llm.scratch import Scratch, new_folder
+from lakezones.llm.words import BATCH_BYTES
 from lakezones.sources.tables import read_table
+from lakezones.storage import qualify
 
 MIN_REVISIT_BYTES = 1000
 """Equal payloads of at least this size are stored once; the other records refer to it."""
@@ -62,9 +64,10 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
         head = _lines(
             "WARC/1.1", F.concat(F.lit("WARC-Type: "), F.when(F.col("revisits"), "revisit").otherwise("response")),
             F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce("page", F.lit("")), F.lit(">")),
-            F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+            F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
+                                                         "yyyy-MM-dd'T'HH:mm:ss'Z'")),
             F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
-            F.concat(F.lit("WARC-Payload-Digest: "), F.col("digest")),
+            F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
             F.when(F.col("revisits"), F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("original"), F.lit(">"))),
             F.when(F.col("revisits"),
                    "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
@@ -75,60 +78,78 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
          .write.option("lineSep", END).option("compression", "gzip").text(folder))
 
 
-def _open_store(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path) if ":" in path else f"file://{path}")
+def store_settings(spark: SparkSession) -> dict[str, object]:
+    """Spark's own settings of S3-compatible stores, in the words of pyarrow."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    endpoint = conf.get("fs.s3a.endpoint") or ""
+    found = {
+        "endpoint_override": endpoint.split("://")[-1],
+        "scheme": "http" if endpoint.startswith("http://") or conf.get("fs.s3a.connection.ssl.enabled") == "false" else "",
+        "access_key": conf.get("fs.s3a.access.key"), "secret_key": conf.get("fs.s3a.secret.key"),
+        "session_token": conf.get("fs.s3a.session.token"), "region": conf.get("fs.s3a.endpoint.region")}
+    return {name: value for name, value in found.items() if value}
+
+
+def open_store(path: str, s3: dict[str, object]) -> tuple[fs.FileSystem, str]:
+    """The store of a path with a scheme, as Spark qualifies it, and the path in that store."""
+    scheme, _, rest = path.partition(":")
+    if re.fullmatch("s3[an]?", scheme):
+        return fs.S3FileSystem(**s3), rest.lstrip("/")
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
 
 
 class Inflated:
     """A gzip file's contents, inflated as they are read, over any number of members."""
 
     def __init__(self, source: BinaryIO) -> None:
-        self.source, self.held, self.stream = source, b"", zlib.decompressobj(31)
+        self.source, self.stream = source, zlib.decompressobj(31)
+        self.held, self.at = b"", 0
 
     def _more(self) -> bool:
         while True:
             packed = self.stream.unconsumed_tail or self.stream.unused_data or self.source.read(CHUNK)
             if not packed:
-                if self.stream.eof or not self.held:
+                if self.stream.eof or self.at == len(self.held):
                     return False
                 raise EOFError("the archive ends inside a gzip member")
             if self.stream.eof:
                 self.stream = zlib.decompressobj(31)
             if data := self.stream.decompress(packed, CHUNK):
-                self.held += data
+                self.held, self.at = self.held[self.at :] + data, 0
                 return True
 
     def until(self, mark: bytes) -> bytes:
         """All up to and with ``mark``; nothing at the end of the file."""
-        begin = 0
-        while (at := self.held.find(mark, begin)) < 0:
-            begin = max(0, len(self.held) - len(mark))
+        searched = 0
+        while (end := self.held.find(mark, self.at + searched)) < 0:
+            searched = max(0, len(self.held) - self.at - len(mark))
             if not self._more():
-                if self.held:
+                if self.at < len(self.held):
                     raise EOFError("the archive ends inside a record")
                 return b""
-        out, self.held = self.held[: at + len(mark)], self.held[at + len(mark) :]
-        return out
+        begin, self.at = self.at, end + len(mark)
+        return self.held[begin : self.at]
 
     def exactly(self, size: int) -> Iterator[bytes]:
         """The next ``size`` bytes, in pieces."""
         while size:
-            if not self.held and not self._more():
+            if self.at == len(self.held) and not self._more():
                 raise EOFError("the archive ends inside a record")
-            out, self.held = self.held[:size], self.held[size:]
+            out = self.held[self.at : self.at + size]
+            self.at += len(out)
             size -= len(out)
             yield out
 
 
-def _rewrite(folder: str):
+def _rewrite(folder: str, s3: dict[str, object]):
     """Rewrite whole archives, record by record, and tell where each record went."""
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                source, name = _open_store(path)
+                source, name = open_store(path, s3)
                 # a name of its own for each attempt: only a finished task's files get into the index
                 archive = f"{folder}/{uuid.uuid4().hex}.warc.gz"
-                target, out_name = _open_store(archive)
+                target, out_name = open_store(archive, s3)
                 target.create_dir(out_name.rpartition("/")[0], recursive=True)
                 places = []
                 with source.open_input_stream(name, compression=None) as packed, \
@@ -154,34 +175,50 @@ def normalise_archives(spark: SparkSession, source: str, folder: str) -> DataFra
     to ``folder``/index.  Files are streamed, so neither a file nor a record need fit in memory.  A file
     that ends early fails the job.
     """
+    folder = qualify(spark, folder)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path")
-    files.mapInArrow(_rewrite(f"{folder}/archives"), "archive string, offset long, length long").write.parquet(
+    files.mapInArrow(_rewrite(f"{folder}/archives", store_settings(spark)), "archive string, offset long, length long").write.parquet(
         f"{folder}/index")
     return spark.read.parquet(f"{folder}/index")
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, archive = None, None
-    for batch in batches:
-        rows = []
-        for path, offset, length in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if path != archive:
-                store, name = _open_store(path)
-                held, archive = store.open_input_file(name), path
-            record = zlib.decompress(held.read_at(length, offset), 31)
-            head, _, block = record.partition(END.encode())
-            http, _, payload = block[: -len(END)].partition(END.encode())
-            fields = dict(_FIELD.findall(head.decode()))
-            page, original = (_PAGE.match(fields.get(name, "")) for name in ("WARC-Record-ID", "WARC-Refers-To"))
-            revisit = fields["WARC-Type"] == "revisit"
-            rows.append((int(page[1]) if page else None, int(_LENGTH.search(http)[1]) if revisit else len(payload),
-                         fields["WARC-Payload-Digest"] if revisit else hashlib.sha1(payload).hexdigest(),
-                         fields["WARC-Type"], int(original[1]) if original else None, fields.get("WARC-Target-URI"),
-                         None if revisit else payload))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), (
-                pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()), strict=True)],
-            names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "payload"])
+_RECORD = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
+                     ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string()), ("payload", pa.binary())])
+
+
+def _read(s3: dict[str, object]):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, archive, rows, size = None, None, [], 0
+        for batch in batches:
+            for path, offset, length in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if path != archive:
+                    store, name = open_store(path, s3)
+                    held, archive = store.open_input_file(name), path
+                rows.append(_record(zlib.decompress(held.read_at(length, offset), 31)))
+                size += len(rows[-1][-1] or b"")
+                if size > BATCH_BYTES or len(rows) == 10_000:
+                    yield _batch(rows)
+                    rows, size = [], 0
+        if rows:
+            yield _batch(rows)
+    return read
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), _RECORD, strict=True)],
+                                      schema=_RECORD)
+
+
+def _record(record: bytes) -> tuple:
+    head, _, block = record.partition(END.encode())
+    http, _, payload = block[: -len(END)].partition(END.encode())
+    fields = dict(_FIELD.findall(head.decode()))
+    page, original = (_PAGE.match(fields.get(name, "")) for name in ("WARC-Record-ID", "WARC-Refers-To"))
+    revisit = fields["WARC-Type"] == "revisit"
+    return (int(page[1]) if page else None, int(_LENGTH.search(http)[1]) if revisit else len(payload),
+            fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else hashlib.sha1(payload).hexdigest(),
+            fields["WARC-Type"], int(original[1]) if original else None, fields.get("WARC-Target-URI"),
+            None if revisit else payload)
 
 
 def read_archives(index: DataFrame) -> DataFrame:
@@ -189,7 +226,7 @@ def read_archives(index: DataFrame) -> DataFrame:
 
     A revisit has no payload of its own; its size and digest are those it was stored with.
     """
-    return index.mapInArrow(_read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
+    return index.mapInArrow(_read(store_settings(index.sparkSession)), "page_id long, payload_bytes long, payload_digest string, record_type string, "
                                    "refers_to long, url string, payload binary")
 
 

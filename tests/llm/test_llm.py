@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 import random
@@ -24,6 +25,7 @@ from lakezones.llm import (
     token_counts,
     warc,
 )
+from lakezones.storage import qualify
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, ref string, node string"
 
@@ -209,11 +211,35 @@ def test_packing_places_every_word_once(documents, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_stages_take_columns_of_any_name(spark):
+    names = ["spans", "_spans", "_ref", "ref", "own", "_words", "words", "_row_key", "row", "id", "key", "_kept_id", "_id",
+             "_label", "label", "score", "node"]
+    rows = spark.range(40).selectExpr("id doc_id", "concat_ws(' ', 'one two three', id, id * id) text",
+                                      *[f"id `{name}`" for name in names])
+    labels = rows.selectExpr("doc_id", "cast(doc_id % 2 as int) quality")
+    kept = near_duplicates.one_of_each_group(rows)
+    scored = text_quality.with_scores(rows, text_quality.train(rows, labels), score_column="score_")
+    for found, lost in ((kept, set()), (repeated_passages.strip_repeats(rows), {"_words"}), (scored, set())):
+        assert [c for c in found.columns if c in rows.columns and c not in lost] == [c for c in rows.columns if c not in lost]
+        taken = found.collect()
+        assert len(taken) == 40 and all(r[name] == r.doc_id for r in taken for name in names if name not in lost)
+
+
+def test_archive_stores(spark, workdir):
+    store, path = warc.open_store(qualify(spark, f"{workdir}/a"), {})
+    assert (store.type_name, path) == ("local", f"{workdir}/a")
+    store, path = warc.open_store("s3a://bucket/a b", {"endpoint_override": "store:9000", "scheme": "http", "region": "x"})
+    assert (store.type_name, path) == ("s3", "bucket/a b")
+    assert "endpoint_override" not in warc.store_settings(spark)
+
+
 def test_archives_round_trip(spark, workdir):
     big, tricky = "é" * 700, "x\r\n\r\ny\r\n\r\n" * 200
     rows = [(1, "http://a/1", big), (2, None, big), (3, "http://a/b c\r\n", tricky), (4, "u", None), (5, "u", "s"),
             (6, "u", "s"), (7, "u", tricky + "\r"), (None, "u", big)]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{workdir}/streams")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     index = warc.normalise_archives(spark, f"{workdir}/streams", workdir)
     found = {r.page_id: r for r in warc.read_archives(index).collect()}
     for page, _, html in rows:
@@ -223,7 +249,11 @@ def test_archives_round_trip(spark, workdir):
         assert row.payload == (None if page in (1, None) else payload)
     first = index.orderBy("archive", "offset").first()
     with open(first.archive.removeprefix("file:"), "rb") as archive:
-        assert gzip.decompress(archive.read(first.length)).startswith(b"WARC/1.1\r\n")
+        record = gzip.decompress(archive.read(first.length)).decode()
+    assert record.startswith("WARC/1.1\r\n") and "WARC-Payload-Digest: sha1:" in record
+    written = dt.datetime.fromisoformat(re.search("WARC-Date: (.*)\r", record)[1])
+    assert abs(dt.datetime.now(dt.timezone.utc) - written) < dt.timedelta(hours=0.5)
+    assert warc.read_archives(index.limit(0)).count() == 0
 
 
 def _vectors(spark):
