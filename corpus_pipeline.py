@@ -17,8 +17,9 @@ from lakezones.sources.tables import read_table
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labelled ones, rejects."""
     machine = text_quality.train(docs, read_table(spark, sf_dir, "labels"))
-    scored = text_quality.with_scores(docs, machine, score_column="_score")
-    return scored.where(F.col("_score") >= text_quality.MIN_SCORE).select(*docs.columns)
+    score = "score" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    scored = text_quality.with_scores(docs, machine, score_column=score)
+    return scored.where(F.col(score) >= text_quality.MIN_SCORE).drop(score)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
