@@ -2,13 +2,16 @@
 
 Each task packs its own share of the texts, some tens of thousands of pieces at a time, by
 best fit: the longest piece first, each into the sequence it leaves least room in.  When none
-fits, a new sequence opens, of the permitted length that costs least for each word it can
-expect to hold.  At the end every sequence shrinks to the shortest permitted length that
-still holds its contents.
+fits, a new sequence opens, of the permitted length that costs least for each word that it
+can hold: for every length, the pieces still to come are tried in the room that it would have.
+At the end every sequence shrinks to the shortest permitted length that still holds its contents.
+Small pieces may run out before all sequences are full, so this is done with all lengths to open, then
+without the shortest ones, and the cheapest packing stays.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,21 +29,49 @@ LENGTHS = (512, 1024, 2048, 4096, 8192)
 SEQUENCE_COST = 64
 """Fixed cost of a sequence, in words, on top of its length."""
 
+ATTENTION_WORDS = 100_000
+"""Length at which attention, whose cost grows with the square, costs as much as all else."""
+
 BLOCK_PIECES = 50_000
 """Pieces packed together: enough that sequences left half empty at a block's end don't count."""
 
 
+def cost(length: float | np.ndarray) -> float | np.ndarray:
+    """What training on a sequence of this length costs, in words."""
+    return SEQUENCE_COST + length + length * length / ATTENTION_WORDS
+
+
+def _filled(sizes: list[int], at: int, room: int) -> int:
+    """Words that pieces from ``at`` on put into a room, largest first; ``sizes`` are negative and ascend."""
+    left = room
+    while left and (at := bisect_left(sizes, -left, at)) < len(sizes):
+        left += sizes[at]
+        at += 1
+    return room - left
+
+
 def pack(pieces: np.ndarray, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Best-fit packing: each piece's sequence and its place there, and each sequence's length."""
     lengths = sorted(lengths)
+    packings = [_best_fit(pieces, lengths, lengths[shortest:]) for shortest in range(len(lengths))]
+    return min(packings, key=lambda packing: cost(packing[2].astype(float)).sum())
+
+
+def _best_fit(pieces: np.ndarray, lengths: list[int], to_open: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sequence, place = np.zeros(len(pieces), dtype=np.int64), np.zeros(len(pieces), dtype=np.int64)
     room: list[list[int]] = [[] for _ in range(lengths[-1] + 1)]  # open sequences by their room
     rooms = 0  # bit r is set while a sequence has the room r
     filled: list[int] = []
     opened: list[int] = []
-    left = int(pieces.sum())
-    for i in np.argsort(-pieces, kind="stable").tolist():
-        size = int(pieces[i])
+    order = np.argsort(-pieces, kind="stable")
+    sizes = (-pieces[order]).tolist()
+
+    def per_word(length: int) -> float:
+        held = size + _filled(sizes, done + 1, length - size)
+        return cost(lengths[bisect_left(lengths, held)]) / held
+
+    for done, i in enumerate(order.tolist()):
+        size = -sizes[done]
         fitting = rooms >> size
         if fitting:
             free = size + (fitting & -fitting).bit_length() - 1
@@ -49,13 +80,11 @@ def pack(pieces: np.ndarray, lengths: Sequence[int]) -> tuple[np.ndarray, np.nda
                 rooms ^= 1 << free
         else:
             at = len(filled)
-            free = min((n for n in lengths if n >= size),
-                       key=lambda n: ((n + SEQUENCE_COST) / min(n, left), n))
+            free = min(to_open[bisect_left(to_open, size) :], key=per_word)
             filled.append(0)
             opened.append(free)
         sequence[i], place[i] = at, filled[at]
         filled[at] += size
-        left -= size
         free -= size
         if free:
             room[free].append(at)

@@ -211,6 +211,35 @@ def test_packing_places_every_word_once(documents, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def _least_cost(pieces, lengths, sequences=()):
+    """The cost of the best packing, by trying all."""
+    if not pieces:
+        return sum(packing.cost(min(n for n in lengths if n >= held)) for held in sequences)
+    options = [(*sequences[:i], held + pieces[0], *sequences[i + 1 :]) for i, held in enumerate(sequences)
+               if held + pieces[0] <= max(lengths)]
+    return min(_least_cost(pieces[1:], lengths, option) for option in [*options, (*sequences, pieces[0])])
+
+
+def test_packing_costs_little_more_than_the_best():
+    rng, lengths, ratios = random.Random(10), (512, 1024, 2048, 4096), []
+    for _ in range(40):
+        pieces = [rng.choice([rng.randint(1, 600), rng.randint(1, 4096)]) for _ in range(7)]
+        sequence, _, capacity = packing.pack(np.array(pieces), lengths)
+        assert all(sum(n for n, s in zip(pieces, sequence) if s == i) <= c for i, c in enumerate(capacity))
+        ratios.append(sum(map(packing.cost, capacity.tolist())) / _least_cost(pieces, lengths))
+    assert max(ratios) < 1.3 and sum(ratios) / len(ratios) < 1.05
+
+
+def test_lengths_are_mixed_where_that_is_cheaper():
+    rng = np.random.default_rng(11)
+    total = lambda pieces, lengths: packing.cost(packing.pack(pieces, lengths)[2].astype(float)).sum()
+    texts = np.minimum(rng.lognormal(5.5, 1.2, 5000).astype(int) + 1, 8192)
+    assert len(set(packing.pack(texts, packing.LENGTHS)[2].tolist())) >= 3
+    assert total(texts, packing.LENGTHS) < 0.98 * total(texts, [8192])
+    few_small = np.concatenate([rng.integers(3000, 8000, 300), rng.integers(1500, 2000, 2000), rng.integers(5, 500, 500)])
+    assert total(few_small, packing.LENGTHS) <= total(few_small, [8192])
+
+
 def test_stages_take_columns_of_any_name(spark):
     names = ["spans", "_spans", "_ref", "ref", "own", "_words", "words", "_row_key", "row", "id", "key", "_kept_id", "_id",
              "_label", "label", "score", "node"]
