@@ -30,8 +30,8 @@ from lakezones.sources.tables import read_table
 PART_CHARS = 1 << 16
 """Characters of a part; longer documents are tokenized in several."""
 
-BLOCK_BYTES = 3 << 19
-"""Text of a block; a task holds some 60 bytes for each."""
+BLOCK_BYTES = 1 << 20
+"""Text of a block; a task holds some 60 bytes for each byte."""
 
 JOINED = 16
 """Neighbouring fragments that one step of the tree joins."""
