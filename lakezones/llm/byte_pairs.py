@@ -31,8 +31,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 PART_CHARS = 1 << 20
 """Characters of a text that are split at once."""
 
-KEPT = 1 << 20
-"""Entries that a worker remembers of pieces and of pairs; when there are more it starts afresh."""
+KEPT = 1 << 18
+"""Entries that a worker remembers of pieces and of pairs, some 200 bytes each; when there are more it starts afresh."""
 
 KEPT_CHARS = 64
 """Longer pieces are not remembered."""
@@ -55,7 +55,7 @@ def read_ranks(rank_file: bytes) -> dict[bytes, int]:
 
 
 class BytePairs(dict):
-    """Encoder and decoder of one vocabulary; as a dict it holds the ids of pieces met before."""
+    """The encoder of one vocabulary; as a dict it holds the ids of pieces met before."""
 
     def __init__(self, ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN) -> None:
         import ahocorasick
@@ -68,7 +68,7 @@ class BytePairs(dict):
             self.automaton.add_word(token.decode("latin-1"), (rank, len(token)))
         self.automaton.make_automaton()
         self.split = regex.compile(split_pattern).findall
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.shorter: dict[int, int] = {}
 
     def __missing__(self, piece: str) -> bytes:
@@ -86,9 +86,6 @@ class BytePairs(dict):
             self.clear()
         return b"".join(b"".join(map(self.__getitem__, self.split(part))) for part in parts(text))
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
-
     def encode_piece(self, data: bytes) -> list[int]:
         """Token ids of a piece that is no token itself."""
         longest = array("q", [-1]) * (len(data) + 1)
@@ -127,12 +124,13 @@ class BytePairs(dict):
 
     def fits(self, left: int, right: int) -> bool:
         """Whether the merges leave two tokens as they are when one follows the other."""
-        known = self.pairs.get((left, right))
+        pair = left << 32 | right
+        known = self.pairs.get(pair)
         if known is None:
             if len(self.pairs) > KEPT:
                 self.pairs.clear()
             known = self.merged(self.tokens[left] + self.tokens[right]) == [self.tokens[left], self.tokens[right]]
-            self.pairs[left, right] = known
+            self.pairs[pair] = known
         return known
 
     def merged(self, data: bytes) -> list[bytes]:
@@ -154,6 +152,11 @@ def byte_pairs(rank_file: bytes) -> BytePairs:
     return BytePairs(read_ranks(rank_file))
 
 
+@lru_cache(maxsize=2)
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(rank_file).items()}
+
+
 def encode_texts(documents: DataFrame, rank_file: bytes, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """(doc_id, tokens) for each row of ``documents``, in one pass without a shuffle.
@@ -186,10 +189,11 @@ def decode_tokens(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(rank_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = byte_pairs(shared.value)
+        token = _tokens(shared.value).__getitem__
         for batch in batches:
             for part in slices(batch, 1):
-                texts = [coder.decode(tokens or b"") for tokens in part.column(1).to_pylist()]
+                texts = [b"".join(map(token, np.frombuffer(ids or b"", dtype="<u4").tolist()))
+                         for ids in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
                                                  names=["doc_id", "tokens", "decoded"])
 
