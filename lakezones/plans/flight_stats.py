@@ -322,3 +322,37 @@ SELECT f.FL_DATE, f.OP_CARRIER, f.OP_CARRIER_FL_NUM, f.ORIGIN, f.LOADED_AT,
         ORDER BY c.valid_from DESC LIMIT 1) AS carrier_name
 FROM {CURRENT} f
 """
+
+
+def flight_utc_times(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Scheduled and actual departure and arrival of every current flight in UTC.
+
+    The local clock time of the scheduled departure is the only one turned into UTC, by the
+    origin's offset; the others follow from it by minutes, so midnight and the zone of the
+    destination need no rules of their own.  Without an offset or a clock time all are null.
+    """
+    flights = current if current is not None else current_flights(read_table(spark, tables_dir, "flights"))
+    airports = read_table(spark, tables_dir, "airports").select(F.col("code").alias("_code"), "utc_offset_min")
+    clock = F.col("CRS_DEP_TIME")
+    is_time = clock.between(0, 2359) & (clock % 100 < 60)
+    local = F.col("FL_DATE").cast("timestamp_ntz")
+    later = lambda time, minutes: F.timestamp_add("SECOND", (F.col(minutes) * 60).cast("long"), F.col(time))
+    return (flights.join(airports, clean_code("ORIGIN") == F.col("_code"), "left")
+            .withColumn("_minutes", F.when(is_time, F.floor(clock / 100) * 60 + clock % 100 - F.col("utc_offset_min")))
+            .withColumn("sched_dep_utc", F.timestamp_add("MINUTE", F.col("_minutes").cast("int"), local))
+            .withColumn("dep_utc", later("sched_dep_utc", "DEP_DELAY"))
+            .withColumn("sched_arr_utc", later("sched_dep_utc", "CRS_ELAPSED_TIME"))
+            .withColumn("arr_utc", later("sched_arr_utc", "ARR_DELAY"))
+            .select("FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "LOADED_AT", "sched_dep_utc", "dep_utc",
+                    "sched_arr_utc", "arr_utc"))
+
+
+FLIGHT_UTC_TIMES_SQL = f"""
+WITH t AS (
+  SELECT f.*, FL_DATE::TIMESTAMP + to_minutes(CRS_DEP_TIME // 100 * 60 + CRS_DEP_TIME % 100 - utc_offset_min) AS sched
+  FROM {current_flights_sql('flights')} f
+  LEFT JOIN airports ON code = upper(trim(ORIGIN)) AND CRS_DEP_TIME BETWEEN 0 AND 2359 AND CRS_DEP_TIME % 100 < 60)
+SELECT FL_DATE, OP_CARRIER, OP_CARRIER_FL_NUM, ORIGIN, LOADED_AT, sched AS sched_dep_utc,
+       sched + to_minutes(DEP_DELAY::BIGINT) AS dep_utc, sched + to_minutes(CRS_ELAPSED_TIME::BIGINT) AS sched_arr_utc,
+       sched + to_minutes((CRS_ELAPSED_TIME + ARR_DELAY)::BIGINT) AS arr_utc
+FROM t"""

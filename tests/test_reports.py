@@ -62,3 +62,11 @@ def test_reports_from_a_maintained_current_table(spark, cons, workdir):
     for name in ("origin_delay_stats", "top_delayed_routes", "carrier_asof_enrichment"):
         df = getattr(flight_stats, name)(spark, d, current=current)
         assert_same(df, cons["sf0.01"], getattr(flight_stats, name.upper() + "_SQL"))
+
+
+def test_utc_times_over_midnight(spark):
+    con = duck(tables())
+    found = flight_stats.flight_utc_times(spark, tables())
+    assert_same(found, con, flight_stats.FLIGHT_UTC_TIMES_SQL)
+    assert not found.where("cast(arr_utc as date) > cast(sched_dep_utc as date)").isEmpty()
+    assert not found.where("cast(sched_dep_utc as date) != FL_DATE").isEmpty()
