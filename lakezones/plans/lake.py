@@ -327,7 +327,13 @@ def rewrite_without_repeats(spark: SparkSession, source: str, destination: str)
 
 def drop_repeats(spark: SparkSession, silver_path: str, staging: str, replaced: str) -> StageResult:
     """Replace a silver dataset by its distinct rows; the version with repeats is kept
-    at ``replaced``."""
+    at ``replaced``.  A call that stopped between the two moves is finished by the next one
+    with the same folders."""
+    if storage.exists(spark, replaced) and not storage.exists(spark, silver_path):
+        started = _now()
+        storage.rename(spark, staging, silver_path)
+        df = read_parquet(spark, silver_path)
+        return StageResult("dedup", df.count(), started, _now(), df.schema)
     result = rewrite_without_repeats(spark, silver_path, staging)
     storage.rename(spark, silver_path, replaced)
     storage.rename(spark, staging, silver_path)

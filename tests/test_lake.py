@@ -349,6 +349,24 @@ def test_drop_repeats_cleans_silver_in_place(spark, workdir):
     assert spark.read.parquet(old).count() == 3
 
 
+def test_stopped_drop_of_repeats_is_finished(spark, workdir, monkeypatch):
+    silver, staging, replaced = (f"{workdir}/{name}" for name in ("silver", "staging", "replaced"))
+    write_parquet(spark.range(5).union(spark.range(5)), silver)
+    move = storage.rename
+
+    def stop(session, source, destination):
+        if source == staging:
+            raise RuntimeError("stopped")
+        move(session, source, destination)
+
+    monkeypatch.setattr(storage, "rename", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        L.drop_repeats(spark, silver, staging, replaced)
+    monkeypatch.setattr(storage, "rename", move)
+    assert L.drop_repeats(spark, silver, staging, replaced).rows_written == 5
+    assert spark.read.parquet(silver).count() == 5 and spark.read.parquet(replaced).count() == 10
+
+
 def test_quarantine_counts_rows_per_rule(spark, workdir):
     paths = [f"{workdir}/{n}" for n in ("silver", "quarantine", "counts")]
     bad = quality.flights_quarantine(spark, tables("sf0.001"), *paths)
