@@ -340,22 +340,24 @@ def drop_repeats(spark: SparkSession, silver_path: str, staging: str, replaced:
     return result
 
 
-def merge_latest(spark: SparkSession, updates: DataFrame, silver_root: str, staging: str,
-                 year_col: str = "flight_year") -> StageResult:
-    """Merge delay reports into silver partitioned by flight year, keeping per natural key
+FLIGHT_MONTH = "flight_month"
+"""Partition column of merged silver: year * 100 + month of FL_DATE."""
+
+
+def merge_latest(spark: SparkSession, updates: DataFrame, silver_root: str, staging: str) -> StageResult:
+    """Merge delay reports into silver partitioned by flight month, keeping per natural key
     only the latest report (exact repeats dropped).
 
-    Only the years the updates touch are read (partition pruning), merged in a
+    Only the months the updates touch are read (partition pruning), merged in a
     staging folder, then swapped into silver by dynamic partition overwrite, so
-    untouched years are never rewritten.  Merging is idempotent and independent
+    untouched months are never rewritten.  Merging is idempotent and independent
     of the order batches arrive in.  A swap that was stopped part way is finished from
     the staged copy by the next merge with the same ``staging``, before it reads silver.
     """
-    return _merge_years(spark, updates, silver_root, staging, year_col, FLIGHTS_SCHEMA, current_flights)
+    return _merge_months(spark, updates, silver_root, staging, FLIGHTS_SCHEMA, current_flights)
 
 
-def merge_history(spark: SparkSession, updates: DataFrame, silver_root: str, staging: str,
-                  year_col: str = "flight_year") -> StageResult:
+def merge_history(spark: SparkSession, updates: DataFrame, silver_root: str, staging: str) -> StageResult:
     """Add delay reports to a history that keeps each distinct report with the time it was replaced.
 
     A late report also cuts short the time of an earlier one that is there already.  Merging is
@@ -363,35 +365,35 @@ def merge_history(spark: SparkSession, updates: DataFrame, silver_root: str, sta
     adding a report again.  See :func:`lakezones.operators.current.report_history`.
     """
     schema = T.StructType([*FLIGHTS_SCHEMA.fields, T.StructField("replaced_at", T.TimestampNTZType())])
-    return _merge_years(spark, updates, silver_root, staging, year_col, schema, report_history)
+    return _merge_months(spark, updates, silver_root, staging, schema, report_history)
 
 
-def _merge_years(spark: SparkSession, updates: DataFrame, silver_root: str, staging: str, year_col: str,
-                 stored: T.StructType, combine: Callable[[DataFrame], DataFrame]) -> StageResult:
-    """Combine updates with the rows of the years they touch, and put those years in place."""
+def _merge_months(spark: SparkSession, updates: DataFrame, silver_root: str, staging: str,
+                  stored: T.StructType, combine: Callable[[DataFrame], DataFrame]) -> StageResult:
+    """Combine updates with the rows of the months they touch, and put those months in place."""
     started = _now()
     guard_overlap(spark, [staging], silver_root)
-    schema = partitioned_schema(stored, [year_col], {year_col: T.IntegerType()})
+    schema = partitioned_schema(stored, [FLIGHT_MONTH], {FLIGHT_MONTH: T.IntegerType()})
     state = f"{staging}/_state"
+    month = F.year("FL_DATE") * 100 + F.month("FL_DATE")
 
     def swap_in() -> int:
-        rows = write_partitioned(read_partitioned(spark, staging, schema), silver_root, [year_col],
+        rows = write_partitioned(read_partitioned(spark, staging, schema), silver_root, [FLIGHT_MONTH],
                                  dynamic=True)
         storage.write_text(spark, state, "merged")
         return rows
 
     if storage.read_text(spark, state) == "staged":
         swap_in()
-    merged = updates.select(*FLIGHT_NAMES).withColumn(year_col, F.year("FL_DATE"))
-    years = [r[0] for r in merged.select(year_col).distinct().collect()]
+    merged = updates.select(*FLIGHT_NAMES).withColumn(FLIGHT_MONTH, month)
     if storage.exists(spark, silver_root):
+        months = [r[0] for r in merged.select(FLIGHT_MONTH).distinct().collect()]
         existing = read_partitioned(spark, silver_root, schema).select(merged.columns)
-        touched = F.col(year_col).isin([y for y in years if y is not None])
-        if None in years:
-            touched |= F.col(year_col).isNull()
+        touched = F.col(FLIGHT_MONTH).isin([m for m in months if m is not None])
+        if None in months:
+            touched |= F.col(FLIGHT_MONTH).isNull()
         merged = merged.unionByName(existing.where(touched))
-    combined = combine(merged).withColumn(year_col, F.year("FL_DATE"))
-    write_partitioned(combined, staging, [year_col], dynamic=False)
+    write_partitioned(combine(merged).withColumn(FLIGHT_MONTH, month), staging, [FLIGHT_MONTH], dynamic=False)
     storage.write_text(spark, state, "staged")
     return StageResult("merge", swap_in(), started, _now(), FLIGHTS_SCHEMA)
 

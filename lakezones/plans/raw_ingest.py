@@ -10,9 +10,13 @@ the scan's stage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakezones import storage
 from lakezones.functions.rawtext import (INTEGER_TEXT, ISO_DATE_TEXT, DECIMAL_TEXT, N_FIELDS,
                                          all_values_ok, batch_year, clean_text,
                                          header_delimiter, split_fields, typed_columns,
@@ -61,6 +65,18 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     return data.withColumn("_outcome", outcome)
 
 
+@contextmanager
+def parsed_once(lines: DataFrame) -> Iterator[DataFrame]:
+    """Landed lines as :func:`parse_landed_lines` gives them, kept in a table while silver,
+    quarantine and counts are written from it, so that no line is read or split again."""
+    parsed = parse_landed_lines(lines)
+    outcome = F.col("_outcome")
+    with storage.temporary_table(parsed.select(
+            "file_name", "line_no", F.when(outcome.isin(*BAD), F.col("line")).alias("line"),
+            F.when(outcome == GOOD, F.col("_fields")).alias("_fields"), "_outcome")) as table:
+        yield table
+
+
 def good_rows(parsed: DataFrame) -> DataFrame:
     """Typed flights columns of the good lines, with file_name and line_no."""
     return (parsed.where(F.col("_outcome") == GOOD)
@@ -99,15 +115,15 @@ def load_landed_lines(lines: DataFrame, silver_path: str, quarantine_path: str,
     The years of the input are replaced whole in all three, also where a year has no good
     or no bad lines now; other years stay as they are.
     """
-    parsed = parse_landed_lines(lines).withColumn("batch_year", batch_year("file_name"))
-    years = [f"batch_year={DEFAULT_PARTITION if y is None else y}"
-             for (y,) in parsed.select("batch_year").distinct().collect()]
-    outputs = [(good_rows(parsed), silver_path), (bad_rows(parsed), quarantine_path)]
-    if counts_path is not None:
-        outputs.append((line_counts(parsed), counts_path))
-    for frame, path in outputs:
-        replace_partitions(frame.withColumn("batch_year", batch_year("file_name")), path,
-                           ["batch_year"], years)
+    with parsed_once(lines) as parsed:
+        years = [f"batch_year={DEFAULT_PARTITION if y is None else y}"
+                 for (y,) in parsed.select(batch_year("file_name")).distinct().collect()]
+        outputs = [(good_rows(parsed), silver_path), (bad_rows(parsed), quarantine_path)]
+        if counts_path is not None:
+            outputs.append((line_counts(parsed), counts_path))
+        for frame, path in outputs:
+            replace_partitions(frame.withColumn("batch_year", batch_year("file_name")), path,
+                               ["batch_year"], years)
 
 
 # ---------------------------------------------------------------- inventory

@@ -9,9 +9,13 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from lakezones.session import shared_dir
 
 
 @dataclass(frozen=True)
@@ -148,6 +152,21 @@ def set_aside(spark: SparkSession, root: str, folders: set[str]) -> None:
         rename(spark, f"{root}/{folder}", f"{root}/_replaced/{run}/{folder}")
 
 
+@contextmanager
+def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
+    """``frame`` written once to a new folder in the cluster's shared folder and read back from there.
+
+    The folder is deleted at the end, so use the table only within the ``with`` block.
+    """
+    spark = frame.sparkSession
+    folder = f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}"
+    try:
+        frame.write.parquet(folder)
+        yield spark.read.schema(frame.schema).parquet(folder)
+    finally:
+        _fs(spark, folder).delete(_jvm_path(spark, folder), True)
+
+
 class OverlapError(ValueError):
     """A write whose destination is, contains or lies inside one of its sources."""
 

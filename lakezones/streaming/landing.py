@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakezones import storage
 from lakezones.functions.rawtext import batch_year
-from lakezones.plans.raw_ingest import bad_rows, good_rows, parse_landed_lines
+from lakezones.plans.raw_ingest import bad_rows, good_rows, parsed_once
 from lakezones.sinks.files import replace_partitions
 from lakezones.sources.rawfiles import number_lines, read_landed_lines
 
@@ -39,14 +39,14 @@ def write_loaded_lines(lines: DataFrame, silver_path: str, quarantine_path: str,
                        on_step: Callable[[str], None] | None = None) -> None:
     """Parse landed lines; silver and quarantine then hold only the present content of
     their files, also of files that have no good or no bad lines any more."""
-    parsed = parse_landed_lines(lines)
-    files = [f"batch_year=*/file_key={key}" for (key,) in
-             lines.select(_file_key("file_name")).distinct().collect()]
-    for frame, path, step in ((good_rows(parsed), silver_path, "silver_written"),
-                              (bad_rows(parsed), quarantine_path, "quarantine_written")):
-        replace_partitions(_keyed(frame), path, PARTITIONS, files)
-        if on_step:
-            on_step(step)
+    with parsed_once(lines) as parsed:
+        files = [f"batch_year=*/file_key={key}" for (key,) in
+                 parsed.select(_file_key("file_name")).distinct().collect()]
+        for frame, path, step in ((good_rows(parsed), silver_path, "silver_written"),
+                                  (bad_rows(parsed), quarantine_path, "quarantine_written")):
+            replace_partitions(_keyed(frame), path, PARTITIONS, files)
+            if on_step:
+                on_step(step)
 
 
 def read_loaded(spark: SparkSession, path: str) -> DataFrame:

@@ -65,7 +65,7 @@ def test_history_in_any_order(spark, workdir):
         silver = f"{workdir}/{number}"
         for load, rows in enumerate([*order, order[0]]):
             lake.merge_history(spark, flights.where(rows), silver, f"{workdir}/staging/{number}/{load}")
-        history = spark.read.parquet(silver).drop("flight_year")
+        history = spark.read.parquet(silver).drop("flight_month")
         assert_same(history.select(*flights.columns, "replaced_at"), duck(tables("sf0.001")), report_history_sql())
     for moment in ("2017-03-01", "2018-07-01"):
         then = history.where(f"LOADED_AT <= '{moment}' AND (replaced_at IS NULL OR replaced_at > '{moment}')").select(flights.columns)

@@ -58,7 +58,7 @@ def test_reports_from_a_maintained_current_table(spark, cons, workdir):
     for i, year in enumerate((2018, 2016, 2017)):
         lake.merge_latest(spark, flights.where(F.year("FL_DATE") == year), silver,
                           f"{workdir}/merge/{i}")
-    current = spark.read.parquet(silver).drop("flight_year")
+    current = spark.read.parquet(silver).drop("flight_month")
     for name in ("origin_delay_stats", "top_delayed_routes", "carrier_asof_enrichment"):
         df = getattr(flight_stats, name)(spark, d, current=current)
         assert_same(df, cons["sf0.01"], getattr(flight_stats, name.upper() + "_SQL"))

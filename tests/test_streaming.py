@@ -108,8 +108,8 @@ def test_merge_stopped_in_its_swap_loses_nothing(spark, workdir, monkeypatch):
     write = lake.write_partitioned
 
     def stop_in_swap(df, path, keys, dynamic=False):
-        if dynamic:  # the old year is gone and the new one not yet in place
-            storage.rename(spark, f"{silver}/flight_year=2018", f"{workdir}/gone")
+        if dynamic:  # the old month is gone and the new one not yet in place
+            storage.rename(spark, f"{silver}/flight_month=201801", f"{workdir}/gone")
             raise _Stop
         return write(df, path, keys, dynamic=dynamic)
     monkeypatch.setattr(lake, "write_partitioned", stop_in_swap)
