@@ -1,7 +1,7 @@
 """Near-duplicate vectors, found exactly.
 
-The vectors of a label are split into cells around pivots, each vector at home with its nearest
-pivot.  A vector also visits every cell that may hold a link of its own: by the triangle inequality
+The vectors of a label are split into cells around pivots, and crowded cells again around pivots
+of their own, each vector at home with its nearest pivot.  A vector also visits every cell that may hold a link of its own: by the triangle inequality
 these are the cells whose border is no farther than two linked vectors can be apart.  So each
 vector meets all its links at home, and vectors that lie in separate clusters never meet.
 """
@@ -9,6 +9,7 @@ vector meets all its links at home, and vectors that lie in separate clusters ne
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ MIN_COSINE = 0.98
 CELL_ROWS = 32_768
 """Vectors of a cell on average, and at most those that one task holds at home."""
 
+MAX_PIVOTS = 256
+"""Pivots of a region on average at most; regions that need more cells are split again."""
+
 BLOCK_ROWS = 1024
 """Rows and columns of one matrix product."""
 
@@ -37,34 +41,40 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1)[:, None]
 
 
-def _cells(pivots, min_cosine: float):
-    """Each vector's home cell and all cells that it goes to, its home included."""
+def _cells(min_cosine: float):
+    """Each vector's home cell and all cells that it goes to, its home included.
+
+    The rows of a part follow each other, its pivots first; these are not returned.
+    """
     reach = np.sqrt(max(0.0, 2 - 2 * min_cosine))
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        around = {}
-        for key, vectors in pivots.value:
-            centres = _unit(vectors)
-            apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
-            around[key] = centres, reach * apart + ROUNDING
+        part, pivots, centres, border = None, [], None, None
         for batch in batches:
-            keys = list(zip(batch.column("label").to_pylist(), batch.column("length").to_pylist(), strict=True))
-            home, visited = np.zeros(len(keys), dtype=np.int32), [[0]] * len(keys)
-            places: dict[tuple, list[int]] = {}
-            for i, key in enumerate(keys):
-                if key in around:
-                    places.setdefault(key, []).append(i)
-            for key, rows in places.items():
-                centres, border = around[key]
-                cosines = _unit(batch.column("vector").take(pa.array(rows))) @ centres.T
-                nearest = cosines.argmax(axis=1)
-                home[rows] = nearest
-                near = cosines.max(axis=1)[:, None] - cosines <= border[nearest]
-                for i, goes in zip(rows, near, strict=True):
-                    visited[i] = np.flatnonzero(goes)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(home), pa.array(visited, pa.list_(pa.int32()))],
-                names=[*batch.schema.names, "home", "cells"])
+            parts, pivot = batch.column("part").to_numpy(), batch.column("pivot").to_numpy(zero_copy_only=False)
+            cuts = (np.flatnonzero((parts[1:] != parts[:-1]) | (pivot[1:] != pivot[:-1])) + 1).tolist()
+            for start, end in zip([0, *cuts], [*cuts, len(parts)], strict=True):
+                if start == end:
+                    continue
+                rows = batch.slice(start, end - start)
+                if parts[start] != part:
+                    part, pivots, centres = parts[start], [], None
+                if pivot[start]:
+                    pivots.append(_unit(rows.column("vector")))
+                    continue
+                if centres is None and pivots:
+                    centres = np.concatenate(pivots)
+                    border = reach * np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T)) + ROUNDING
+                if centres is None:
+                    home, visited = np.zeros(len(rows), dtype=np.int64), [[0]] * len(rows)
+                else:
+                    cosines = _unit(rows.column("vector")) @ centres.T
+                    home = cosines.argmax(axis=1)
+                    near = cosines.max(axis=1)[:, None] - cosines <= border[home]
+                    visited = [np.flatnonzero(goes) for goes in near]
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(home.astype(np.int32)), pa.array(visited, pa.list_(pa.int32()))],
+                    names=[*rows.schema.names, "home", "cells"])
     return cells
 
 
@@ -164,22 +174,50 @@ def _find_links(min_cosine: float):
     return find
 
 
+def _split(crowded: DataFrame, level: int, min_cosine: float, cell_rows: int) -> DataFrame:
+    """Split regions into cells around pivots of their own, at most some MAX_PIVOTS each.
+
+    A region's vectors are shared out to several tasks, and its pivots go to each of these.
+    """
+    rarity = F.greatest(F.lit(cell_rows), F.ceil(F.col("owned") / MAX_PIVOTS))
+    picked = crowded.where(F.col("own") & (F.pmod(F.xxhash64("node", F.lit(SEED + level)), rarity) == 0))
+    pivots = picked.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+    shared = crowded.withColumn("share", F.pmod(F.xxhash64("node", F.lit(SEED - 1)), "shares"))
+    rows = shared.withColumn("pivot", F.lit(False)).unionByName(pivots.withColumn("pivot", F.lit(True)))
+    rows = rows.withColumn("part", F.xxhash64("region", "share"))
+    schema = rows.selectExpr("*", "CAST(NULL AS int) AS home", "CAST(NULL AS array<int>) AS cells").schema
+    placed = rows.repartition("part").sortWithinPartitions("part", F.desc("pivot")).mapInArrow(_cells(min_cosine), schema)
+    return placed.withColumn("cell", F.explode("cells")).select(
+        F.xxhash64("region", "cell").alias("region"), (F.col("own") & (F.col("cell") == F.col("home"))).alias("own"),
+        F.col("owned").alias("before"), "node", "vector", "copies")
+
+
 def _meetings(nodes: DataFrame, scratch: Scratch, min_cosine: float, cell_rows: int) -> DataFrame:
-    """Every vector once for each part of each cell it goes to; ``own`` marks the one where it is at home."""
-    picked = nodes.where(F.pmod(F.xxhash64("node", F.lit(SEED)), F.lit(cell_rows)) == 0).groupBy(
-        "label", "length").agg(F.collect_list("vector").alias("vectors"))
-    pivots = [((r.label, r.length), pa.array(r.vectors, pa.list_(pa.float64()))) for r in picked.collect()]
-    shared = nodes.sparkSession.sparkContext.broadcast(pivots)
-    schema = nodes.selectExpr("*", "CAST(NULL AS int) AS home", "CAST(NULL AS array<int>) AS cells").schema
-    placed = scratch.table(nodes.mapInArrow(_cells(shared, min_cosine), schema))
-    # a crowded cell has several parts, each with its share of the vectors at home and all others as visitors
-    sizes = placed.groupBy("label", "length", F.col("home").alias("cell")).agg(
-        F.ceil(F.count("*") / cell_rows).alias("parts"))
-    sent = placed.withColumn("cell", F.explode("cells")).join(sizes, ["label", "length", "cell"])
-    sent = sent.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    own = (F.col("cell") == F.col("home")) & (F.pmod(F.xxhash64("node", F.lit(SEED + 1)), "parts") == F.col("share"))
-    return sent.select(F.xxhash64("label", "length", "cell", "share").alias("part"), own.alias("own"),
-                       "node", "vector", "copies")
+    """Every vector once for each part of each cell it goes to; ``own`` marks the one where it is at home.
+
+    All vectors of a label and length start as one region.  Regions are split while more than
+    ``cell_rows`` vectors are at home there and the last split at least halved them.
+    """
+    placed = nodes.select(F.xxhash64("label", "length").alias("region"), F.lit(True).alias("own"),
+                          F.lit(None).cast("long").alias("before"), "node", "vector", "copies")
+    settled = None
+    for level in count(1):
+        sizes = scratch.table(placed.groupBy("region").agg(
+            F.count_if("own").alias("owned"), F.ceil(F.count("*") / cell_rows).alias("shares"),
+            F.first("before").alias("before")).where("owned > 0").select(
+            "region", "owned", "shares",
+            ((F.col("owned") > cell_rows) & F.coalesce(2 * F.col("owned") <= F.col("before"), F.lit(True))).alias("crowded")))
+        sized = placed.drop("before").join(sizes, "region")
+        done = sized.where("NOT crowded")
+        settled = done if settled is None else settled.union(done)
+        if sizes.where("crowded").isEmpty():
+            break
+        placed = scratch.table(_split(sized.where("crowded").drop("crowded"), level, min_cosine, cell_rows))
+    # a cell still crowded has several parts, each with its share of the vectors at home and all others as visitors
+    parts = F.ceil(F.col("owned") / cell_rows)
+    sent = settled.withColumn("parts", parts).withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    own = F.col("own") & (F.pmod(F.xxhash64("node", F.lit(SEED - 2)), "parts") == F.col("share"))
+    return sent.select(F.xxhash64("region", "share").alias("part"), own.alias("own"), "node", "vector", "copies")
 
 
 def linked_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",

@@ -353,6 +353,17 @@ def test_isolated_pairs_in_a_large_label_are_found(spark):
     assert {r.vec_id: r.component_id for r in found.where("n_links > 0").collect()} == {i: i % 300 for i in range(600)}
 
 
+def test_crowded_cells_are_split_again(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "MAX_PIVOTS", 4)
+    rng = np.random.default_rng(8)
+    centres = _beside(rng, np.repeat(np.eye(1, 32), 60, axis=0), 0.0)
+    vectors = np.concatenate([_beside(rng, np.repeat(c[None], 25, axis=0), 0.99) for c in centres])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    found = embedding_duplicates.linked_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), cell_rows=40).collect()
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate((vectors @ vectors.T >= 0.98).sum(axis=1) - 1))
+
+
 def test_unknown_licenses_stop_the_search(spark):
     rows = [("LICENSE", "Released under the MIT License"), ("a.c", "int a;"), ("vendor/LICENSE", "Acme terms. Do not copy."),
             ("vendor/a.c", "int a;"), ("b.c", "// SPDX-License-Identifier: LicenseRef-Acme\nint b;"),
