@@ -324,7 +324,7 @@ FROM {CURRENT} f
 """
 
 
-def flight_utc_times(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+def with_utc_times(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
     """Scheduled and actual departure and arrival of every current flight in UTC.
 
     The local clock time of the scheduled departure is the only one turned into UTC, by the
@@ -342,9 +342,14 @@ def flight_utc_times(spark: SparkSession, tables_dir: str, current: DataFrame |
             .withColumn("sched_dep_utc", F.timestamp_add("MINUTE", F.col("_minutes").cast("int"), local))
             .withColumn("dep_utc", later("sched_dep_utc", "DEP_DELAY"))
             .withColumn("sched_arr_utc", later("sched_dep_utc", "CRS_ELAPSED_TIME"))
-            .withColumn("arr_utc", later("sched_arr_utc", "ARR_DELAY"))
-            .select("FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "LOADED_AT", "sched_dep_utc", "dep_utc",
-                    "sched_arr_utc", "arr_utc"))
+            .withColumn("arr_utc", later("sched_arr_utc", "ARR_DELAY")))
+
+
+def flight_utc_times(spark: SparkSession, tables_dir: str, current: DataFrame | None = None) -> DataFrame:
+    """Scheduled and actual departure and arrival of each current flight in UTC."""
+    return with_utc_times(spark, tables_dir, current).select(
+        "FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "LOADED_AT", "sched_dep_utc", "dep_utc",
+        "sched_arr_utc", "arr_utc")
 
 
 FLIGHT_UTC_TIMES_SQL = f"""

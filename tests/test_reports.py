@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from lakezones.plans import enrollment, flight_stats, network, profiling, quality, raw_ingest
+from lakezones.plans import connections, enrollment, flight_stats, network, profiling, quality, raw_ingest
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir, tables
 
@@ -25,6 +25,7 @@ CASES = [
     (quality, "reference_code_check"), (quality, "late_row_report"),
     (enrollment, "enrollment_typed_silver"), (enrollment, "enrollment_dedup"),
     (enrollment, "enrollments_by_school"), (raw_ingest, "raw_landing_inventory"),
+    (connections, "missed_connections"),
 ]
 
 
