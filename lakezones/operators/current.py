@@ -29,6 +29,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakezones.operators.joins import checked_broadcast
 from lakezones.schema import FLIGHT_NAMES, NATURAL_KEY
 
 
@@ -43,6 +44,45 @@ def latest_reports(rows: DataFrame, key: list[str] = NATURAL_KEY,
     return joined.select(*[rows[c] for c in rows.columns])
 
 
+def latest_distinct_reports(flights: DataFrame) -> DataFrame:
+    """Latest report per natural key, exact repeats dropped, by comparing all rows."""
+    return latest_reports(flights.select(*FLIGHT_NAMES).dropDuplicates())
+
+
+KEYS = "_key long"
+"""Schema of natural keys as hashes.  Keys that share a hash are compared in full later, so it only costs time."""
+
+BROADCAST_MAX_KEYS = 2_000_000
+
+
+def _key() -> F.Column:
+    return F.xxhash64(*NATURAL_KEY).alias("_key")
+
+
+def keys_reported_again(rows: DataFrame, existing: DataFrame | None = None, late: DataFrame | None = None) -> DataFrame:
+    """Hashed natural keys with several reports in ``rows``, or with one there and one in ``existing``.
+
+    ``late`` are those of ``rows`` that can have a match in ``existing``.
+    """
+    keys = rows.groupBy(_key()).count().where("count > 1").select("_key")
+    if existing is None:
+        return keys
+    met = existing.select(_key()).join(few_keys(late.select(_key())), "_key", "left_semi")
+    return keys.union(met).distinct()
+
+
+def few_keys(keys: DataFrame) -> DataFrame:
+    """``keys`` to be broadcast where they are few, so that what they are joined to isn't shuffled."""
+    return checked_broadcast(keys, BROADCAST_MAX_KEYS)
+
+
+def flag_by_key(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """``rows`` with a column that tells whether their natural key is in ``keys``, which has no repeats."""
+    found = keys.select(F.col("_key").alias("_found"))
+    return (rows.join(found, _key() == F.col("_found"), "left")
+            .withColumn(flag, F.col("_found").isNotNull()).drop("_found"))
+
+
 def current_flights(flights: DataFrame) -> DataFrame:
     """Latest report per natural key, exact repeats dropped; the 29 flights columns."""
     return latest_reports(flights.select(*FLIGHT_NAMES).dropDuplicates())

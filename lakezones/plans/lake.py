@@ -16,18 +16,20 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakezones import storage, versions
+from lakezones.functions.stats import count_if
 from lakezones.functions.times import as_wall_clock
-from lakezones.operators.current import current_flights, report_history
+from lakezones.operators.current import (KEYS, few_keys, flag_by_key, keys_reported_again,
+                                         latest_distinct_reports, report_history)
 from lakezones.schema import FLIGHT_NAMES, FLIGHTS_SCHEMA
 from lakezones.sinks.files import (replace_partitions, write_csv, write_parquet,
                                    write_partitioned)
 from lakezones.sources.csv import read_csv
-from lakezones.sources.parquet import partitioned_schema, read_parquet, read_partitioned
+from lakezones.sources.parquet import partition_folder, partitioned_schema, read_parquet, read_partitioned
 from lakezones.storage import Lake, guard_overlap
 
 AUDIT_SCHEMA = T.StructType([
@@ -348,13 +350,14 @@ def merge_latest(spark: SparkSession, updates: DataFrame, silver_root: str, stag
     """Merge delay reports into silver partitioned by flight month, keeping per natural key
     only the latest report (exact repeats dropped).
 
-    Only the months the updates touch are read (partition pruning), merged in a
-    staging folder, then swapped into silver by dynamic partition overwrite, so
-    untouched months are never rewritten.  Merging is idempotent and independent
+    Only the months the updates touch are read (partition pruning), and only flights that are
+    reported again are compared; see :func:`_merge_months`.  Merging is idempotent and independent
     of the order batches arrive in.  A swap that was stopped part way is finished from
     the staged copy by the next merge with the same ``staging``, before it reads silver.
     """
-    return _merge_months(spark, updates, silver_root, staging, FLIGHTS_SCHEMA, current_flights)
+    # A report without a load time is never the latest.
+    return _merge_months(spark, updates.where("LOADED_AT IS NOT NULL"), silver_root, staging, FLIGHTS_SCHEMA,
+                         latest_distinct_reports)
 
 
 def merge_history(spark: SparkSession, updates: DataFrame, silver_root: str, staging: str) -> StageResult:
@@ -370,32 +373,67 @@ def merge_history(spark: SparkSession, updates: DataFrame, silver_root: str, sta
 
 def _merge_months(spark: SparkSession, updates: DataFrame, silver_root: str, staging: str,
                   stored: T.StructType, combine: Callable[[DataFrame], DataFrame]) -> StageResult:
-    """Combine updates with the rows of the months they touch, and put those months in place."""
+    """Combine updates with the rows of the months they touch, and put those months in place.
+
+    Most flights are reported once.  Only rows whose flight has several reports, here or in
+    silver, go through ``combine``.  The other rows of a touched month are copied to the staging
+    folder without a shuffle.  Then the month is overwritten by its new rows, and the files of
+    the copy are moved beside them.
+    """
     started = _now()
     guard_overlap(spark, [staging], silver_root)
     schema = partitioned_schema(stored, [FLIGHT_MONTH], {FLIGHT_MONTH: T.IntegerType()})
-    state = f"{staging}/_state"
     month = F.year("FL_DATE") * 100 + F.month("FL_DATE")
+    state, arrived, again, before = (f"{staging}/{name}" for name in ("_state", "arrived", "again", "before"))
+    unchanged = f"{before}/reported_again=false"
+
+    def known_keys() -> DataFrame:
+        return few_keys(spark.read.schema(KEYS).parquet(again))
 
     def swap_in() -> int:
-        rows = write_partitioned(read_partitioned(spark, staging, schema), silver_root, [FLIGHT_MONTH],
-                                 dynamic=True)
+        rows = 0
+        if storage.read_text(spark, state) == "staged":
+            reports = flag_by_key(spark.read.schema(FLIGHTS_SCHEMA).parquet(arrived), known_keys(), "reported_again")
+            once, several = (reports.where(rows).drop("reported_again") for rows in ("NOT reported_again", "reported_again"))
+            if storage.exists(spark, f"{before}/reported_again=true"):
+                several = several.unionByName(
+                    read_partitioned(spark, f"{before}/reported_again=true", schema).select(*FLIGHT_NAMES))
+            merged = combine(several).unionByName(once, allowMissingColumns=True)
+            rows = write_partitioned(merged.withColumn(FLIGHT_MONTH, month), silver_root, [FLIGHT_MONTH], dynamic=True)
+            storage.write_text(spark, state, "moving")
+        for path, _, _ in storage.list_files(spark, unchanged, ".parquet"):
+            storage.rename(spark, path, "/".join([silver_root, *path.rsplit("/", 2)[1:]]))
         storage.write_text(spark, state, "merged")
         return rows
 
-    if storage.read_text(spark, state) == "staged":
+    if storage.read_text(spark, state) in ("staged", "moving"):
         swap_in()
-    merged = updates.select(*FLIGHT_NAMES).withColumn(FLIGHT_MONTH, month)
-    if storage.exists(spark, silver_root):
-        months = [r[0] for r in merged.select(FLIGHT_MONTH).distinct().collect()]
-        existing = read_partitioned(spark, silver_root, schema).select(merged.columns)
-        touched = F.col(FLIGHT_MONTH).isin([m for m in months if m is not None])
-        if None in months:
-            touched |= F.col(FLIGHT_MONTH).isNull()
-        merged = merged.unionByName(existing.where(touched))
-    write_partitioned(combine(merged).withColumn(FLIGHT_MONTH, month), staging, [FLIGHT_MONTH], dynamic=False)
+    updates.select(*FLIGHT_NAMES).write.mode("overwrite").parquet(arrived)
+    reports = spark.read.schema(FLIGHTS_SCHEMA).parquet(arrived)
+    months = [m for (m,) in reports.select(month).distinct().collect()]
+    folders = set(storage.names(spark, silver_root))
+    held = [m for m in months if partition_folder(FLIGHT_MONTH, m and str(m)) in folders]
+    kept = 0
+    if held:
+        existing = read_partitioned(spark, silver_root, schema).where(month_in(F.col(FLIGHT_MONTH), held))
+        keys_reported_again(reports, existing, reports.where(month_in(month, held))).write.mode("overwrite").parquet(again)
+        copied = Observation("copied")
+        (flag_by_key(existing, known_keys(), "reported_again")
+         .observe(copied, count_if(~F.col("reported_again")).alias("kept"))
+         .write.mode("overwrite").option("compression", "zstd")
+         .partitionBy("reported_again", FLIGHT_MONTH).parquet(before))
+        kept = copied.get["kept"]
+    else:
+        keys_reported_again(reports).write.mode("overwrite").parquet(again)
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(before)
     storage.write_text(spark, state, "staged")
-    return StageResult("merge", swap_in(), started, _now(), FLIGHTS_SCHEMA)
+    return StageResult("merge", swap_in() + kept, started, _now(), FLIGHTS_SCHEMA)
+
+
+def month_in(month: F.Column, months: list[int | None]) -> F.Column:
+    """Whether ``month`` is one of ``months``, of which one may be null."""
+    found = month.isin([m for m in months if m is not None])
+    return found | month.isNull() if None in months else found
 
 
 def publish_year(spark: SparkSession, silver_path: str, gold_root: str, year: int,

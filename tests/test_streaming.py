@@ -121,6 +121,25 @@ def test_merge_stopped_in_its_swap_loses_nothing(spark, workdir, monkeypatch):
     assert got == sorted(map(tuple, current_flights(first.union(second)).collect()), key=str)
 
 
+@pytest.mark.parametrize("merge, combine", [(lake.merge_latest, "latest_distinct_reports"),
+                                            (lake.merge_history, "report_history")])
+def test_merge_compares_only_flights_reported_again(spark, workdir, monkeypatch, merge, combine):
+    compare, compared = getattr(lake, combine), []
+
+    def count(rows):
+        compared.append(rows.count())
+        return compare(rows)
+    monkeypatch.setattr(lake, combine, count)
+    first = [_report(day, num, "ABR", num) for day in (1, 2) for num in range(50)]
+    late = [_report(1, 7, "ABR", 99, arr_delay=40.0), _report(1, 60, "ABR", 60)]
+    for i, rows in enumerate((first, late, late)):
+        merge(spark, spark.createDataFrame(rows, FLIGHTS_SCHEMA), f"{workdir}/silver", f"{workdir}/merge/{i}")
+    assert compared == [0, 2, 4 if combine == "latest_distinct_reports" else 5]
+    got = spark.read.parquet(f"{workdir}/silver").select(*FLIGHT_NAMES).collect()
+    gone = [first[7]] if combine == "latest_distinct_reports" else []
+    assert sorted(map(tuple, got), key=str) == sorted([r for r in first + late if r not in gone], key=str)
+
+
 def _write(path, text):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:
