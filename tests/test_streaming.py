@@ -140,6 +140,28 @@ def test_merge_compares_only_flights_reported_again(spark, workdir, monkeypatch,
     assert sorted(map(tuple, got), key=str) == sorted([r for r in first + late if r not in gone], key=str)
 
 
+def test_merge_stopped_while_files_are_moved_is_finished(spark, workdir, monkeypatch):
+    silver, rename, moved = f"{workdir}/silver", storage.rename, []
+    first, late = ([(dt.date(2018, month, 1), *_report(1, num, "ABR", loaded)[1:]) for month in (1, 2) for num in nums]
+                   for loaded, nums in ((1, range(50)), (99, [7])))
+    frames = [spark.createDataFrame(rows, FLIGHTS_SCHEMA) for rows in (first, late)]
+    lake.merge_latest(spark, frames[0], silver, f"{workdir}/0")
+    want = sorted(map(tuple, current_flights(frames[0].union(frames[1])).collect()), key=str)
+
+    def stop(*args):
+        if moved:
+            raise _Stop
+        moved.append(args)
+        rename(*args)
+    monkeypatch.setattr(storage, "rename", stop)
+    with pytest.raises(_Stop):
+        lake.merge_latest(spark, frames[1], silver, f"{workdir}/1")
+    monkeypatch.undo()
+    lake.merge_latest(spark, frames[1], silver, f"{workdir}/1")
+    got = sorted(map(tuple, spark.read.parquet(silver).select(*FLIGHT_NAMES).collect()), key=str)
+    assert got == want
+
+
 def _write(path, text):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:
