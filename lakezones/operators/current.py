@@ -4,7 +4,9 @@ A flight is reported again ("resent") with a later LOADED_AT; only the rows at
 a natural key's latest LOADED_AT are current, and exact repeats among them are
 dropped.  Rows tied at the latest LOADED_AT that differ elsewhere all stay.
 
-Plan, built to survive a hot group:
+Most flights are reported once.  So the natural keys with several reports are found first, from
+hashes of the keys alone, and all other rows pass without a shuffle.  The rows of those keys are
+compared in a plan built to survive a hot group:
 
 1. exact repeats are dropped first; the partial aggregate before the shuffle
    collapses the copies inside every task, so a row repeated a billion times
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 
 from lakezones.operators.joins import checked_broadcast
 from lakezones.schema import FLIGHT_NAMES, NATURAL_KEY
+from lakezones.session import shared_dir
 
 
 def latest_reports(rows: DataFrame, key: list[str] = NATURAL_KEY,
@@ -84,8 +87,15 @@ def flag_by_key(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
 
 
 def current_flights(flights: DataFrame) -> DataFrame:
-    """Latest report per natural key, exact repeats dropped; the 29 flights columns."""
-    return latest_reports(flights.select(*FLIGHT_NAMES).dropDuplicates())
+    """Latest report per natural key, exact repeats dropped; the 29 flights columns.
+
+    ``flights`` is read at once to find the keys with several reports, and again when the result is used.
+    """
+    shared_dir(flights.sparkSession)
+    rows = flights.select(*FLIGHT_NAMES).where("LOADED_AT IS NOT NULL")
+    flagged = flag_by_key(rows, few_keys(keys_reported_again(rows).checkpoint()), "_again")
+    once, several = (flagged.where(which).drop("_again") for which in ("NOT _again", "_again"))
+    return once.unionByName(latest_distinct_reports(several))
 
 
 def report_history(flights: DataFrame) -> DataFrame:

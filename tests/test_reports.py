@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from lakezones.operators import current
 from lakezones.plans import connections, enrollment, flight_stats, network, profiling, quality, raw_ingest
+from lakezones.schema import FLIGHTS_SCHEMA
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir, tables
 
@@ -50,7 +53,6 @@ def test_parquet_scan_keeps_stored_schema(spark, cons):
 
 
 def test_reports_from_a_maintained_current_table(spark, cons, workdir):
-    from pyspark.sql import functions as F
 
     from lakezones.plans import lake
     d = tables("sf0.01")
@@ -71,3 +73,21 @@ def test_utc_times_over_midnight(spark):
     assert_same(found, con, flight_stats.FLIGHT_UTC_TIMES_SQL)
     assert not found.where("cast(arr_utc as date) > cast(sched_dep_utc as date)").isEmpty()
     assert not found.where("cast(sched_dep_utc as date) != FL_DATE").isEmpty()
+
+
+def test_current_flights_compare_only_flights_reported_again(spark, monkeypatch):
+    compare, compared = current.latest_distinct_reports, []
+
+    def count(rows):
+        compared.append(rows.count())
+        return compare(rows)
+    monkeypatch.setattr(current, "latest_distinct_reports", count)
+    # Made-up reports: flight 3 is reported twice, flight 4 has a repeat, flight 5 has no load time.
+    loads = [(n, 1) for n in range(5)] + [(3, 2), (4, 1), (5, None)]
+    flights = spark.createDataFrame(loads, "OP_CARRIER_FL_NUM int, day int").select(*[
+        F.expr("make_timestamp_ntz(2018, 1, day, 0, 0, 0)").alias(f.name) if f.name == "LOADED_AT" else
+        F.col(f.name) if f.name == "OP_CARRIER_FL_NUM" else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in FLIGHTS_SCHEMA])
+    rows = current.current_flights(flights).collect()
+    assert compared == [4]
+    assert sorted((r.OP_CARRIER_FL_NUM, r.LOADED_AT.day) for r in rows) == [(0, 1), (1, 1), (2, 1), (3, 2), (4, 1)]
