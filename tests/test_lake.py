@@ -17,7 +17,7 @@ from lakezones.operators import profile
 from lakezones.operators.current import current_flights
 from lakezones.plans import flight_stats, lake as L, models, quality
 from lakezones.session import redacted, s3a_options
-from lakezones.sinks.files import write_csv, write_parquet, write_partitioned
+from lakezones.sinks.files import spread_partitions, write_csv, write_parquet, write_partitioned
 from lakezones.sources.csv import FAITHFUL_CSV, FAITHFUL_CSV_READ, read_csv
 from lakezones.sources.parquet import partitioned_schema, read_partition
 from lakezones.sources.tables import read_table
@@ -406,3 +406,14 @@ def test_republished_year_replaces_only_that_year(spark, workdir):
         read_partition(spark, gold, {"batch_year": "2016"}, schema)
     with pytest.raises(FileNotFoundError):
         read_partition(spark, gold, {"ORIGIN": "Z"}, schema, must_exist=True)
+
+
+def test_rows_of_one_key_are_spread_without_gathering_them_first(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        spread = spread_partitions(spark.range(1000).selectExpr("concat('hub', id % 1) K", "id V"), ["K"], 100)
+        plan = spread._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

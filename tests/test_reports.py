@@ -53,7 +53,6 @@ def test_parquet_scan_keeps_stored_schema(spark, cons):
 
 
 def test_reports_from_a_maintained_current_table(spark, cons, workdir):
-
     from lakezones.plans import lake
     d = tables("sf0.01")
     flights = spark.read.parquet(f"{d}/flights.parquet")
