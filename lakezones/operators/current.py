@@ -58,19 +58,20 @@ KEYS = "_key long"
 BROADCAST_MAX_KEYS = 2_000_000
 
 
-def _key() -> F.Column:
-    return F.xxhash64(*NATURAL_KEY).alias("_key")
+def _key(columns: list[str]) -> F.Column:
+    return F.xxhash64(*columns).alias("_key")
 
 
-def keys_reported_again(rows: DataFrame, existing: DataFrame | None = None, late: DataFrame | None = None) -> DataFrame:
-    """Hashed natural keys with several reports in ``rows``, or with one there and one in ``existing``.
+def keys_reported_again(rows: DataFrame, existing: DataFrame | None = None, late: DataFrame | None = None,
+                        key: list[str] = NATURAL_KEY) -> DataFrame:
+    """Hashed keys with several reports in ``rows``, or with one there and one in ``existing``.
 
     ``late`` are those of ``rows`` that can have a match in ``existing``.
     """
-    keys = rows.groupBy(_key()).count().where("count > 1").select("_key")
+    keys = rows.groupBy(_key(key)).count().where("count > 1").select("_key")
     if existing is None:
         return keys
-    met = existing.select(_key()).join(few_keys(late.select(_key())), "_key", "left_semi")
+    met = existing.select(_key(key)).join(few_keys(late.select(_key(key))), "_key", "left_semi")
     return keys.union(met).distinct()
 
 
@@ -79,10 +80,10 @@ def few_keys(keys: DataFrame) -> DataFrame:
     return checked_broadcast(keys, BROADCAST_MAX_KEYS)
 
 
-def flag_by_key(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """``rows`` with a column that tells whether their natural key is in ``keys``, which has no repeats."""
+def flag_by_key(rows: DataFrame, keys: DataFrame, flag: str, key: list[str] = NATURAL_KEY) -> DataFrame:
+    """``rows`` with a column that tells whether their hashed key is in ``keys``, which has no repeats."""
     found = keys.select(F.col("_key").alias("_found"))
-    return (rows.join(found, _key() == F.col("_found"), "left")
+    return (rows.join(found, _key(key) == F.col("_found"), "left")
             .withColumn(flag, F.col("_found").isNotNull()).drop("_found"))
 
 

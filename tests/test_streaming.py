@@ -82,6 +82,24 @@ def test_stream_dedup_keeps_reports_that_come_weeks_late(spark, workdir):
     assert got == sorted([waves[0][0], late, unloaded], key=str)
 
 
+def test_stream_dedup_compares_only_possible_repeats(spark, workdir, monkeypatch):
+    compare, compared = fstream.distinct_unseen, []
+
+    def count(reports, seen):
+        compared.append((reports.count(), seen.count() if seen else 0))
+        return compare(reports, seen)
+    monkeypatch.setattr(fstream, "distinct_unseen", count)
+    first = [_report(1, num, "ABR", num) for num in range(50)]
+    more = [_report(1, num, "ABR", num) for num in range(50, 90)]
+    for i, wave in enumerate(([*first, first[3]], [*more, first[7], more[0]])):
+        _land(spark, f"{workdir}/landing", i, wave)
+        fstream.start_dedup(fstream.read_report_stream(spark, f"{workdir}/landing"),
+                            f"{workdir}/out", f"{workdir}/ckpt").awaitTermination()
+    assert compared == [(2, 0), (3, 1)]
+    got = spark.read.parquet(f"{workdir}/out").select(*FLIGHT_NAMES).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(first + more, key=str)
+
+
 def test_windowed_delays_show_hours_still_open(spark, workdir):
     table = f"{workdir}/hourly"
     _drive(spark, workdir, lambda r: fstream.start_windowed_delays(r, table, f"{workdir}/ckpt"))
