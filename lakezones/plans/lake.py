@@ -270,7 +270,9 @@ def reconcile(expected: DataFrame, zones: dict[str, DataFrame]) -> DataFrame:
     """Rows, missing rows and extra rows of each zone against ``expected`` (multisets).
 
     All inputs are tagged and unioned, then counted per distinct row in one
-    aggregation (nulls compare equal), so a single shuffle serves every zone.
+    aggregation (nulls compare equal).  Equal rows are brought together by a hash first, in
+    tasks of bounded size: counting where the rows are read would keep a table of nearly
+    all of them, since a row is there once in each zone.
     """
     cols = expected.columns
     names = list(zones)
@@ -280,7 +282,8 @@ def reconcile(expected: DataFrame, zones: dict[str, DataFrame]) -> DataFrame:
         tagged = tagged.unionByName(zones[name].select(
             *cols, F.lit(0).alias("_e"),
             *[F.lit(1 if j == i else 0).alias(f"_z{j}") for j in range(len(names))]))
-    per_row = tagged.groupBy(*cols).agg(
+    together = tagged.withColumn("_row", F.xxhash64(*cols)).hint("rebalance", "_row")
+    per_row = together.groupBy(*cols).agg(
         F.sum("_e").alias("_e"), *[F.sum(f"_z{i}").alias(f"_z{i}") for i in range(len(names))])
     aggs = []
     for i in range(len(names)):

@@ -417,3 +417,14 @@ def test_rows_of_one_key_are_spread_without_gathering_them_first(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_reconcile_counts_rows_after_bringing_equal_ones_together(spark):
+    schema = "a int, b string"
+    expected = [(1, "x"), (1, "x"), (2, None), (3, "")]
+    zones = {"same": expected[::-1], "other": [(1, "x"), (2, None), (2, None), (3, None)], "empty": []}
+    found = L.reconcile(spark.createDataFrame(expected, schema),
+                        {name: spark.createDataFrame(rows, schema) for name, rows in zones.items()})
+    assert sorted(map(tuple, found.collect())) == [("empty", 0, 4, 0), ("other", 4, 2, 2), ("same", 4, 0, 0)]
+    below = found._jdf.queryExecution().sparkPlan().toString().partition("REBALANCE")[2]
+    assert "Scan" in below and "Aggregate" not in below
